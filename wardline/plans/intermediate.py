@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.clinical import age_group, age_midpoint, icd9_category, icd9_code_type, icd9_integer
-from wardline.plans.staging import extract, stg_diagnoses, stg_encounters
+from wardline.plans.staging import STG_DIAGNOSES_SQL, STG_ENCOUNTERS_SQL, extract, stg_diagnoses, stg_encounters
+from wardline.plans import sqltext as _q
 
 
 def int_age_numeric(stg: DataFrame) -> DataFrame:
@@ -33,3 +34,19 @@ def int_age_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def int_icd9_grouped_job(spark: SparkSession, folder: str) -> DataFrame:
     return int_icd9_grouped(stg_diagnoses(stg_encounters(extract(spark, folder))))
+
+
+# Reference SQL: the intermediate models over the source tables.
+
+INT_AGE_NUMERIC_SQL = f"""
+with stg as ({STG_ENCOUNTERS_SQL})
+select encounter_id, age_bracket, {_q.age_midpoint('age_bracket')} as age_midpoint,
+  {_q.age_group('age_bracket')} as age_group
+from stg
+"""
+
+INT_ICD9_GROUPED_SQL = f"""
+with d as ({STG_DIAGNOSES_SQL}),
+typed as (select *, {_q.code_type('icd9_code')} as code_type, {_q.code_root('icd9_code')} as icd9_integer from d)
+select *, {_q.category('icd9_integer')} as diagnosis_category from typed
+"""

@@ -22,7 +22,8 @@ from wardline.functions.clinical import (
     patient_segment,
 )
 from wardline.functions.flags import flag, mean2, rate_pct
-from wardline.plans.staging import extract, stg_encounters
+from wardline.plans import sqltext as _q
+from wardline.plans.staging import STG_ENCOUNTERS_SQL, extract, stg_encounters
 from wardline.sources.tables import Warehouse
 
 # Risk thresholds of the fact: more than 2 prior-year visits, a stay longer
@@ -64,6 +65,15 @@ def fct_encounter(stg: DataFrame,
     )
 
 
+def latest_order():
+    """Ordering key for "the latest stay": highest ``encounter_id``, then the
+    demographic values themselves (NULL lowest), so that repeated ids with
+    differing rows resolve the same way on every run."""
+    return F.struct(
+        F.col("encounter_id"),
+        *[F.coalesce(F.col(d), F.lit(-1) if d == "age_midpoint" else F.lit("")).alias(d) for d in DEMOGRAPHICS])
+
+
 def dim_patient(fct: DataFrame) -> DataFrame:
     """One row per patient (NULL is one group): lifetime volume, rates, latest demographics, segment.
 
@@ -86,7 +96,7 @@ def dim_patient(fct: DataFrame) -> DataFrame:
         F.max("high_utilizer_flag").alias("ever_high_utilizer_flag"),
         F.max("long_stay_flag").alias("ever_long_stay_flag"),
         F.max("complex_case_flag").alias("ever_complex_case_flag"),
-        F.max_by(F.struct(*DEMOGRAPHICS), "encounter_id").alias("_latest"),
+        F.max_by(F.struct(*DEMOGRAPHICS), latest_order()).alias("_latest"),
     )
     known = c("patient_id").isNotNull()
     return stats.select(
@@ -157,3 +167,79 @@ def dim_diagnosis_category_job(spark: SparkSession, folder: str, warehouse: Ware
     warehouse = warehouse or Warehouse(spark)
     stored = warehouse.replace(dim_diagnosis_category(fact_from_folder(spark, folder)), "dim_diagnosis_category")
     return stored.orderBy("display_order")
+
+
+# Reference SQL: the marts over the source tables.
+FCT_ENCOUNTER_SQL = f"""
+with stg as ({STG_ENCOUNTERS_SQL})
+select encounter_id, patient_id, race, gender, age_bracket,
+  {_q.age_midpoint('age_bracket')} as age_midpoint, {_q.age_group('age_bracket')} as age_group,
+  weight_bracket, admission_type_id, discharge_disposition_id, admission_source_id,
+  length_of_stay_days, payer_code, medical_specialty, num_lab_procedures, num_procedures,
+  num_medications, num_outpatient_prior_year, num_emergency_prior_year, num_inpatient_prior_year,
+  num_diagnoses,
+  num_outpatient_prior_year + num_emergency_prior_year + num_inpatient_prior_year as total_prior_year_encounters,
+  diagnosis_1_icd9 as primary_diagnosis_icd9,
+  {_q.category(_q.code_root('diagnosis_1_icd9'))} as primary_diagnosis_category,
+  max_glucose_serum, a1c_result,
+  case when a1c_result is not null then 1 else 0 end as a1c_tested_flag,
+  medication_changed_flag, on_diabetes_medication_flag,
+  case when num_outpatient_prior_year + num_emergency_prior_year + num_inpatient_prior_year > 2
+       then 1 else 0 end as high_utilizer_flag,
+  case when length_of_stay_days > 7 then 1 else 0 end as long_stay_flag,
+  case when num_diagnoses >= 8 then 1 else 0 end as complex_case_flag,
+  readmitted_30d_flag, readmitted_any_flag, readmitted_raw
+from stg
+"""
+
+DIM_PATIENT_SQL = f"""
+with fct as ({FCT_ENCOUNTER_SQL}),
+agg as (
+  select patient_id, count(*) as n,
+    cast(sum(readmitted_30d_flag) as bigint) as r30, cast(sum(readmitted_any_flag) as bigint) as rany,
+    cast(sum(a1c_tested_flag) as bigint) as a1c, cast(sum(medication_changed_flag) as bigint) as chg,
+    cast(sum(length_of_stay_days) as bigint) as los_s, count(length_of_stay_days) as los_n,
+    cast(sum(num_medications) as bigint) as med_s, count(num_medications) as med_n,
+    cast(sum(num_lab_procedures) as bigint) as lab_s, count(num_lab_procedures) as lab_n,
+    max(num_inpatient_prior_year) as max_inpatient_prior_year,
+    max(high_utilizer_flag) as ever_high_utilizer_flag, max(long_stay_flag) as ever_long_stay_flag,
+    max(complex_case_flag) as ever_complex_case_flag,
+    arg_max({{'race': race, 'gender': gender, 'age_bracket': age_bracket, 'age_midpoint': age_midpoint,
+              'age_group': age_group, 'weight_bracket': weight_bracket}},
+            {{'e': encounter_id, 'r': coalesce(race, ''), 'g': coalesce(gender, ''),
+              'b': coalesce(age_bracket, ''), 'm': coalesce(age_midpoint, -1),
+              'a': coalesce(age_group, ''), 'w': coalesce(weight_bracket, '')}}) as latest
+  from fct group by patient_id)
+select patient_id,
+  case when patient_id is not null then latest.race end as race,
+  case when patient_id is not null then latest.gender end as gender,
+  case when patient_id is not null then latest.age_bracket end as age_bracket,
+  case when patient_id is not null then latest.age_midpoint end as age_midpoint,
+  case when patient_id is not null then latest.age_group end as age_group,
+  case when patient_id is not null then latest.weight_bracket end as weight_bracket,
+  n as total_encounters, r30 as total_readmissions_30d, rany as total_readmissions_any,
+  {_q.rate('r30', 'n')} as readmission_rate_30d_pct, {_q.rate('rany', 'n')} as readmission_rate_any_pct,
+  {_q.rate('los_s', 'los_n', 1)} as avg_length_of_stay_days,
+  {_q.rate('med_s', 'med_n', 1)} as avg_num_medications,
+  {_q.rate('lab_s', 'lab_n', 1)} as avg_num_lab_procedures,
+  max_inpatient_prior_year,
+  {_q.rate('a1c', 'n')} as a1c_testing_rate_pct, {_q.rate('chg', 'n')} as med_change_rate_pct,
+  ever_high_utilizer_flag, ever_long_stay_flag, ever_complex_case_flag,
+  {_q.segment('n')} as patient_encounter_segment
+from agg
+"""
+
+DIM_DIAGNOSIS_CATEGORY_SQL = f"""
+with fct as ({FCT_ENCOUNTER_SQL}),
+stats as (
+  select primary_diagnosis_category as category_name, count(*) as n,
+    cast(sum(readmitted_30d_flag) as bigint) as r30,
+    cast(sum(length_of_stay_days) as bigint) as los_s, count(length_of_stay_days) as los_n
+  from fct group by 1)
+select c.category_name, c.icd9_range, c.clinical_description, cast(c.display_order as integer) as display_order,
+  coalesce(s.n, 0) as total_encounters, s.r30 as total_readmissions_30d,
+  {_q.rate('s.r30', 's.n')} as readmission_rate_30d_pct,
+  {_q.rate('s.los_s', 's.los_n', 1)} as avg_length_of_stay_days
+from {_q.catalog_values()} left join stats s on c.category_name = s.category_name
+order by c.display_order
+"""

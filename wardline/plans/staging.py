@@ -13,6 +13,7 @@ from wardline.functions.clinical import DRUG_COLUMNS, medication_name
 from wardline.functions.flags import flag
 from wardline.functions.nulls import NULL_TOKENS, clean_text_columns, null_if_token
 from wardline.sources.tables import read_table
+from wardline.plans import sqltext as _q
 
 # Raw name -> standard name for renamed stay attributes; other kept columns keep their names.
 RENAMES = {
@@ -129,3 +130,46 @@ def stg_diagnoses_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_medications_job(spark: SparkSession, folder: str) -> DataFrame:
     return stg_medications(extract(spark, folder))
+
+
+# Reference SQL: the staging models over the source tables.
+
+STG_ENCOUNTERS_SQL = f"""
+select encounter_id, patient_nbr as patient_id,
+  {_q.clean('race')} as race, {_q.clean('gender')} as gender,
+  {_q.clean('age')} as age_bracket, {_q.clean('weight')} as weight_bracket,
+  admission_type_id, discharge_disposition_id, admission_source_id,
+  time_in_hospital as length_of_stay_days,
+  {_q.clean('payer_code')} as payer_code, {_q.clean('medical_specialty')} as medical_specialty,
+  num_lab_procedures, num_procedures, num_medications,
+  number_outpatient as num_outpatient_prior_year, number_emergency as num_emergency_prior_year,
+  number_inpatient as num_inpatient_prior_year, number_diagnoses as num_diagnoses,
+  {_q.clean('diag_1')} as diagnosis_1_icd9, {_q.clean('diag_2')} as diagnosis_2_icd9,
+  {_q.clean('diag_3')} as diagnosis_3_icd9,
+  {_q.clean('max_glu_serum')} as max_glucose_serum, {_q.clean('a1cresult')} as a1c_result,
+  case when change = 'Ch' then 1 else 0 end as medication_changed_flag,
+  case when diabetesmed = 'Yes' then 1 else 0 end as on_diabetes_medication_flag,
+  case when readmitted = '<30' then 1 else 0 end as readmitted_30d_flag,
+  case when readmitted in ('<30', '>30') then 1 else 0 end as readmitted_any_flag,
+  {_q.clean('readmitted')} as readmitted_raw
+from encounter_extract
+where encounter_id is not null
+"""
+
+STG_DIAGNOSES_SQL = f"""
+with stg as ({STG_ENCOUNTERS_SQL})
+select encounter_id, 1 as diagnosis_position, diagnosis_1_icd9 as icd9_code, 1 as is_primary_diagnosis_flag
+from stg where diagnosis_1_icd9 is not null
+union all
+select encounter_id, 2, diagnosis_2_icd9, 0 from stg where diagnosis_2_icd9 is not null
+union all
+select encounter_id, 3, diagnosis_3_icd9, 0 from stg where diagnosis_3_icd9 is not null
+"""
+
+STG_MEDICATIONS_SQL = "\nunion all\n".join(
+    f"""select encounter_id, '{d.replace('_', '-')}' as medication_name, {_q.clean(d)} as dose_status,
+  case when {_q.clean(d)} = 'No' then 0 else 1 end as on_medication_flag,
+  case when {_q.clean(d)} in ('Up', 'Down') then 1 else 0 end as dose_changed_flag,
+  case when {_q.clean(d)} = 'Up' then 1 when {_q.clean(d)} = 'Down' then -1 else 0 end as dose_direction
+from encounter_extract"""
+    for d in DRUG_COLUMNS)
