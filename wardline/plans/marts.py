@@ -38,8 +38,11 @@ DEMOGRAPHICS = ("race", "gender", "age_bracket", "age_midpoint", "age_group", "w
 def fct_encounter(stg: DataFrame,
                   high_utilizer_above: int = HIGH_UTILIZER_MIN_EXCLUSIVE,
                   long_stay_above: int = LONG_STAY_MIN_EXCLUSIVE,
-                  complex_case_from: int = COMPLEX_CASE_MIN) -> DataFrame:
-    """Encounter fact: one row per staged stay with age features, primary category and risk flags."""
+                  complex_case_from: int = COMPLEX_CASE_MIN, carry: tuple = ()) -> DataFrame:
+    """Encounter fact: one row per staged stay with age features, primary category and risk flags.
+
+    Columns named in ``carry`` pass through unchanged after the standard ones.
+    """
     c = F.col
     total_prior = (c("num_outpatient_prior_year") + c("num_emergency_prior_year")
                    + c("num_inpatient_prior_year"))
@@ -62,6 +65,7 @@ def fct_encounter(stg: DataFrame,
         flag(c("length_of_stay_days") > long_stay_above).alias("long_stay_flag"),
         flag(c("num_diagnoses") >= complex_case_from).alias("complex_case_flag"),
         "readmitted_30d_flag", "readmitted_any_flag", "readmitted_raw",
+        *carry,
     )
 
 

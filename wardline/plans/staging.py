@@ -55,11 +55,12 @@ def raw_encounters(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     return clean_text_columns(raw, tokens)
 
 
-def stg_encounters(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
+def stg_encounters(raw: DataFrame, tokens=NULL_TOKENS, carry: tuple = ()) -> DataFrame:
     """Cleaned, typed and renamed stays with outcome and medication flags.
 
     One row per raw row with a non-NULL ``encounter_id``; repeats are kept.
-    Flags match exactly and are never NULL.
+    Flags match exactly and are never NULL.  Columns named in ``carry`` pass
+    through unchanged after the standard ones.
     """
     def kept(name: str):
         dtype = dict(raw.dtypes)[name]
@@ -80,6 +81,7 @@ def stg_encounters(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
         flag(readmitted == "<30").alias("readmitted_30d_flag"),
         flag(readmitted.isin("<30", ">30")).alias("readmitted_any_flag"),
         null_if_token(readmitted, tokens).alias("readmitted_raw"),
+        *carry,
     )
 
 
