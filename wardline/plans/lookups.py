@@ -204,7 +204,7 @@ group by 1, 2
 LOOKUP_ID_CONFLICTS_SQL = f"""
 with m as ({LOAD_ID_MAPPINGS_SQL})
 select section, id, count(*) as rows,
-  list_sort(list_distinct(list(description) filter (where description is not null))) as descriptions,
+  list_sort(list_distinct(coalesce(list(description) filter (where description is not null), []))) as descriptions,
   count(distinct description) > 1 as differs
 from m where id is not null group by 1, 2 having count(*) > 1
 """
