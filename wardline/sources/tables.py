@@ -7,6 +7,8 @@ session catalog so SQL users can query them by name.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,5 +65,5 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """Read a stored table and publish it under ``<database>_<name>`` for SQL users."""
         df = self.spark.read.parquet(self.path(name))
-        df.createOrReplaceTempView(f"{self.database}_{name}")
+        df.createOrReplaceTempView(re.sub(r"\W", "_", f"{self.database}_{name}"))
         return df
