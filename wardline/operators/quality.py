@@ -47,17 +47,24 @@ def offending_values(df: DataFrame, checks: list[Check]) -> DataFrame:
     parts = []
     scan_checks = [c for c in checks if c.check_name in (NOT_NULL, ACCEPTED)]
     if scan_checks:
-        cells = []
+        cells, conds = [], []
         for ch in scan_checks:
             col = F.col(ch.column_name)
             if ch.check_name == NOT_NULL:
                 cond, value = col.isNull(), F.lit(None).cast("string")
             else:
                 cond, value = col.isNotNull() & ~col.isin(*ch.accepted), _as_text(col)
+            conds.append(cond)
             cells.append(F.when(cond, F.struct(
                 F.lit(ch.table_name).alias("table_name"), F.lit(ch.column_name).alias("column_name"),
                 F.lit(ch.check_name).alias("check_name"), value.alias("value"))))
-        found = df.select(F.explode(F.array_compact(F.array(*cells))).alias("f")).select("f.*")
+        # Rows that pass every check (nearly all) are dropped by a generated-code filter before
+        # any offending cell is materialized.
+        any_failure = conds[0]
+        for c in conds[1:]:
+            any_failure = any_failure | c
+        found = (df.where(any_failure)
+                 .select(F.explode(F.array_compact(F.array(*cells))).alias("f")).select("f.*"))
         parts.append(found.groupBy("table_name", "column_name", "check_name", "value")
                      .agg(F.count(F.lit(1)).alias("n")))
     for ch in checks:

@@ -1,8 +1,10 @@
 """Approximate profiles: distinct counts, quantiles and frequent codes.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles) are merged by partial aggregation, so each task sends one small
-sketch per group through the shuffle whatever the group's size.
+Sketches (Apache DataSketches HLL for distinct counts, Greenwald-Khanna
+summaries for quantiles) are merged by partial aggregation, so each task
+sends one small sketch per group through the shuffle whatever the group's
+size.  An HLL sketch is a single binary aggregation buffer, so dozens of
+them fit in one aggregation without inflating generated code.
 """
 
 from __future__ import annotations
@@ -17,17 +19,22 @@ from wardline.plans.marts import FCT_ENCOUNTER_SQL, fact_from_folder
 from wardline.plans.staging import STG_DIAGNOSES_SQL, extract, stg_diagnoses, stg_encounters
 from wardline.sources.schema import EXTRACT_COLUMNS
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps
-# estimates well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: 2^14 buckets give a relative standard error
+# near 0.8%, well inside a 5% error bound.
+HLL_LG_K = 14
 # Quantile sketch accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_patients_by_category(fct: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-NULL values of ``col`` (an HLL sketch per group)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_distinct_patients_by_category(fct: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct known patients per primary category."""
     return fct.groupBy("primary_diagnosis_category").agg(
-        F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
+        approx_distinct(F.col("patient_id"), lg_k).alias("approx_patients"))
 
 
 def approx_distinct_patients_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,13 +69,20 @@ def approx_frequent_diagnosis_codes_job(spark: SparkSession, folder: str) -> Dat
     return frequent_diagnosis_codes(stg_diagnoses(stg_encounters(extract(spark, folder))))
 
 
-def approx_column_profile(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+_SKETCHABLE = ("int", "bigint", "string", "binary")
+
+
+def approx_column_profile(raw: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per extract column: exact missing cells and estimated distinct present values, in one scan."""
+    types = dict(raw.dtypes)
     aggs = []
     for i, name in enumerate(raw.columns):
         missing = missing_cell(raw, name)
+        present = F.when(~missing, F.col(name))
+        if types[name] not in _SKETCHABLE:
+            present = present.cast("string")
         aggs.append(F.count_if(missing).alias(f"m{i}"))
-        aggs.append(F.approx_count_distinct(F.when(~missing, F.col(name)), rsd).alias(f"d{i}"))
+        aggs.append(approx_distinct(present, lg_k).alias(f"d{i}"))
     wide = raw.agg(*aggs)
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("column_name"), F.col(f"m{i}").alias("missing"), F.col(f"d{i}").alias("approx_distinct"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardline.functions.clinical import AGE_GROUPS, CATEGORY_NAMES, PATIENT_SEGMENTS
 from wardline.operators.quality import ACCEPTED, NOT_NULL, UNIQUE, Check, check_list, offending_values, summarize
 from wardline.plans import sqltext as _q
+from wardline.plans.build import build_all_models
 from wardline.plans.intermediate import INT_ICD9_GROUPED_SQL, int_icd9_grouped
 from wardline.plans.marts import (
     DIM_DIAGNOSIS_CATEGORY_SQL,
@@ -23,6 +24,7 @@ from wardline.plans.marts import (
     dim_patient,
     fct_encounter,
 )
+from wardline.sources.tables import Warehouse
 from wardline.plans.staging import (
     STG_DIAGNOSES_SQL,
     STG_ENCOUNTERS_SQL,
@@ -115,22 +117,30 @@ def run_tests(spark: SparkSession, rels: dict[str, DataFrame], checks) -> DataFr
     return summarize(check_list(spark, list(checks)), check_failures(rels, checks))
 
 
+def built_relations(spark: SparkSession, raw: DataFrame, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
+    """Relations with the marts taken from a fresh build: the fact is stored once and the
+    dimensions read back from storage, so checks on the marts never recompute them."""
+    models = build_all_models(raw, warehouse or Warehouse(spark))
+    return {"raw": raw_encounters(raw), **models}
+
+
 def data_tests_raw_and_staging_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_tests(spark, relations(extract(spark, folder)), RAW_AND_STAGING_CHECKS)
 
 
 def data_tests_marts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return run_tests(spark, relations(extract(spark, folder)), MART_CHECKS)
+    return run_tests(spark, built_relations(spark, extract(spark, folder)), MART_CHECKS)
 
 
 def data_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """All 61 checks in one report."""
-    return run_tests(spark, relations(extract(spark, folder)), ALL_CHECKS)
+    return run_tests(spark, built_relations(spark, extract(spark, folder)), ALL_CHECKS)
 
 
 def data_test_failures_job(spark: SparkSession, folder: str) -> DataFrame:
     """Offending values behind every failing check (not-null: one NULL-valued row with the count)."""
-    return check_failures(relations(extract(spark, folder)), ALL_CHECKS).where(F.col("n") > 0)
+    rels = built_relations(spark, extract(spark, folder))
+    return check_failures(rels, ALL_CHECKS).where(F.col("n") > 0)
 
 
 # Reference SQL: the same checks over the reference SQL of each relation.

@@ -46,28 +46,33 @@ def parse_csv_lines(lines: DataFrame, tokens=NULL_TOKENS) -> tuple[DataFrame, Da
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     parsed = lines.select("file_name", "line_no", text.alias("text"))
+    names = F.transform(split_csv_fields(F.col("text")), header_name)
+    # Per file: the header's width and, for each known attribute, its 1-based field position (0 if absent).
     headers = (parsed.where(F.col("line_no") == 1)
-               .select("file_name",
-                       F.transform(split_csv_fields(F.col("text")), header_name).alias("header")))
+               .select("file_name", names.alias("header"))
+               .select("file_name", F.size("header").alias("ncols"),
+                       *[F.array_position("header", F.lit(n)).cast("int").alias(f"_at_{n}")
+                         for n, _ in ENCOUNTER_ATTRIBUTES]))
     data = (parsed.where((F.col("line_no") > 1) & (F.col("text") != ""))
             .select("file_name", "line_no", split_csv_fields(F.col("text")).alias("fields"))
             .join(headers, "file_name"))
+    # Null tokens are applied once to the whole field list; each attribute is then one lookup.
+    values = data.select("*", F.transform("fields", lambda x: null_if_token(x, tokens)).alias("values"))
 
     def attribute(name: str, dtype) -> Column:
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        value = F.when(pos > 0, F.get(F.col("fields"), pos - 1))
-        return null_if_token(value, tokens).cast(dtype).alias(name)
+        pos = F.col(f"_at_{name}")
+        return F.get(F.col("values"), F.when(pos > 0, pos - 1)).cast(dtype).alias(name)
 
-    rows = data.select(*[attribute(n, t) for n, t in ENCOUNTER_ATTRIBUTES], "file_name")
+    rows = values.select(*[attribute(n, t) for n, t in ENCOUNTER_ATTRIBUTES], "file_name")
 
-    ncols = F.size("header")
+    ncols = F.col("ncols")
     present = F.size(F.filter(F.slice(F.col("fields"), 1, ncols), lambda x: ~is_missing(x, tokens)))
     stats = (data.groupBy("file_name")
              .agg(F.count(F.lit(1)).alias("rows"), F.sum((ncols - present).cast("long")).alias("missing_cells")))
     profile = (headers.join(stats, "file_name", "left")
                .select("file_name",
                        F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
-                       F.size("header").cast("int").alias("columns"),
+                       F.col("ncols").cast("int").alias("columns"),
                        F.coalesce("missing_cells", F.lit(0).cast("long")).alias("missing_cells")))
     return rows, profile
 
