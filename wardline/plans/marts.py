@@ -47,6 +47,9 @@ def fct_encounter(stg: DataFrame,
     total_prior = (c("num_outpatient_prior_year") + c("num_emergency_prior_year")
                    + c("num_inpatient_prior_year"))
     primary = c("diagnosis_1_icd9")
+    # The code root is computed once in its own projection: the category rules test it
+    # in many branches, and a shared column keeps it from being re-derived per branch.
+    stg = stg.withColumn("_primary_root", icd9_integer(primary))
     return stg.select(
         "encounter_id", "patient_id", "race", "gender", "age_bracket",
         age_midpoint(c("age_bracket")).alias("age_midpoint"),
@@ -57,7 +60,7 @@ def fct_encounter(stg: DataFrame,
         "num_inpatient_prior_year", "num_diagnoses",
         total_prior.alias("total_prior_year_encounters"),
         primary.alias("primary_diagnosis_icd9"),
-        icd9_category(icd9_integer(primary)).alias("primary_diagnosis_category"),
+        icd9_category(c("_primary_root")).alias("primary_diagnosis_category"),
         "max_glucose_serum", "a1c_result",
         flag(c("a1c_result").isNotNull()).alias("a1c_tested_flag"),
         "medication_changed_flag", "on_diabetes_medication_flag",

@@ -158,9 +158,11 @@ from p group by 1
 
 def _with_position_categories(stg: DataFrame) -> DataFrame:
     """The 30-day flag plus the category of each recorded diagnosis (NULL where no code)."""
-    return stg.select(READMIT, *[
-        F.when(F.col(c).isNotNull(), icd9_category(icd9_integer(F.col(c)))).alias(f"_cat{i}")
-        for i, c in enumerate(DIAGNOSIS_COLUMNS, start=1)])
+    roots = stg.select(READMIT, *[F.col(c).isNotNull().alias(f"_has{i}") for i, c in enumerate(DIAGNOSIS_COLUMNS, 1)],
+                       *[icd9_integer(F.col(c)).alias(f"_root{i}") for i, c in enumerate(DIAGNOSIS_COLUMNS, 1)])
+    return roots.select(READMIT, *[
+        F.when(F.col(f"_has{i}"), icd9_category(F.col(f"_root{i}"))).alias(f"_cat{i}")
+        for i in range(1, len(DIAGNOSIS_COLUMNS) + 1)])
 
 
 def _has_category(name: str):
