@@ -151,6 +151,17 @@ def icd9_category(root: Column) -> Column:
     return expr.otherwise(F.lit("Other"))
 
 
+def icd9_category_order(root: Column) -> Column:
+    """Display order (1..9) of the category of a numeric code root; 9 ('Other') when NULL or unmatched."""
+    expr = None
+    for _name, _label, _desc, order, ranges in CATEGORY_CATALOG:
+        if not ranges:
+            continue
+        cond = reduce(lambda a, b: a | b, [root.between(lo, hi) for lo, hi in ranges])
+        expr = F.when(cond, F.lit(order)) if expr is None else expr.when(cond, F.lit(order))
+    return expr.otherwise(F.lit(CATEGORY_CATALOG[-1][3]))
+
+
 # Patient segments by lifetime encounter count: (label, lowest count, highest count).
 PATIENT_SEGMENTS = (
     ("Single-encounter", 1, 1),

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions.clinical import (
     AGE_GROUPS,
+    CATEGORY_CATALOG,
     CATEGORY_NAMES,
     DRUG_COLUMNS,
     category_catalog,
-    icd9_category,
+    icd9_category_order,
     icd9_code_type,
     icd9_integer,
     is_malformed_icd9,
@@ -156,27 +157,48 @@ from p group by 1
 
 # ---------------------------------------------------------------- categories at any position
 
-def _with_position_categories(stg: DataFrame) -> DataFrame:
-    """The 30-day flag plus the category of each recorded diagnosis (NULL where no code)."""
+def _bit(order):
+    """``1 << order`` for an integer column."""
+    return F.call_function("shiftleft", F.lit(1), order)
+
+
+def category_sets(stg: DataFrame) -> DataFrame:
+    """Per stay: the 30-day flag, the category order (1..9) of each recorded diagnosis, and
+    ``mask``, a bit set of the categories coded at any position (bit k for order k)."""
     roots = stg.select(READMIT, *[F.col(c).isNotNull().alias(f"_has{i}") for i, c in enumerate(DIAGNOSIS_COLUMNS, 1)],
                        *[icd9_integer(F.col(c)).alias(f"_root{i}") for i, c in enumerate(DIAGNOSIS_COLUMNS, 1)])
-    return roots.select(READMIT, *[
-        F.when(F.col(f"_has{i}"), icd9_category(F.col(f"_root{i}"))).alias(f"_cat{i}")
+    orders = roots.select(READMIT, *[
+        F.when(F.col(f"_has{i}"), icd9_category_order(F.col(f"_root{i}"))).alias(f"_cat{i}")
         for i in range(1, len(DIAGNOSIS_COLUMNS) + 1)])
+    bits = [F.coalesce(_bit(F.col(f"_cat{i}")), F.lit(0)) for i in range(1, len(DIAGNOSIS_COLUMNS) + 1)]
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return orders.withColumn("mask", mask)
 
 
-def _has_category(name: str):
-    return reduce(lambda a, b: a | b, [F.coalesce(F.col(f"_cat{i}") == name, F.lit(False))
-                                       for i in range(1, len(DIAGNOSIS_COLUMNS) + 1)])
+def _by_category_set(stg: DataFrame) -> DataFrame:
+    """Stays and 30-day readmissions per distinct category set (at most 2^9 groups)."""
+    return category_sets(stg).groupBy("mask").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(READMIT).cast("long").alias("r"))
 
 
 def readmission_by_any_category(stg: DataFrame) -> DataFrame:
     """Thirty-day readmission per category coded at any of the three positions (all nine rows).
 
-    A stay counts once per category however many of its codes fall in it.
+    Stays are first counted per category set, a few hundred groups at most;
+    each category then sums the sets that contain it, so a stay counts once
+    per category however many of its codes fall in it.
     """
-    members = {name: _has_category(name) for name in CATEGORY_NAMES}
-    return conditional_rates(_with_position_categories(stg), members, "category_name")
+    sets = _by_category_set(stg)
+    orders = F.array(*[F.lit(c[3]) for c in CATEGORY_CATALOG])
+    per_category = (sets.select(F.explode(F.filter(orders, lambda k: F.col("mask").bitwiseAND(_bit(k)) != 0))
+                                .alias("display_order"), "n", "r")
+                    .groupBy("display_order").agg(F.sum("n").alias("encounters"), F.sum("r").alias("readmissions_30d")))
+    catalog = category_catalog(stg.sparkSession).select("category_name", "display_order")
+    joined = catalog.join(F.broadcast(per_category), "display_order", "left")
+    return with_rate(joined.select(
+        "category_name",
+        F.coalesce("encounters", F.lit(0)).cast("long").alias("encounters"),
+        F.coalesce("readmissions_30d", F.lit(0)).cast("long").alias("readmissions_30d")))
 
 
 def readmission_by_any_category_job(spark, folder):
@@ -205,14 +227,20 @@ group by c.category_name
 def comorbidity_category_pairs(stg: DataFrame) -> DataFrame:
     """Thirty-day readmission for each pair of different categories coded together on a stay.
 
-    The 36 possible pairs are evaluated as conditional sums in one pass;
-    pairs that never co-occur are dropped.
+    Stays are counted per category set first; each of the 36 possible pairs
+    then sums the sets holding both, and pairs that never co-occur are dropped.
     """
-    has = {name: _has_category(name) for name in CATEGORY_NAMES}
+    by_order = {c[3]: c[0] for c in CATEGORY_CATALOG}
     pairs = sorted(combinations(sorted(CATEGORY_NAMES), 2))
-    members = {(a, b): has[a] & has[b] for a, b in pairs}
-    long = conditional_rates(_with_position_categories(stg), members, ["category_a", "category_b"])
-    return long.where(F.col("encounters") > 0)
+    order_of = {name: order for order, name in by_order.items()}
+    structs = F.array(*[F.struct(F.lit(a).alias("category_a"), F.lit(b).alias("category_b"),
+                                 F.lit((1 << order_of[a]) | (1 << order_of[b])).alias("bits")) for a, b in pairs])
+    sets = _by_category_set(stg)
+    held = sets.select(F.explode(F.filter(structs, lambda p: F.col("mask").bitwiseAND(p["bits"]) == p["bits"]))
+                       .alias("p"), "n", "r")
+    agg = held.groupBy(F.col("p.category_a").alias("category_a"), F.col("p.category_b").alias("category_b")).agg(
+        F.sum("n").cast("long").alias("encounters"), F.sum("r").cast("long").alias("readmissions_30d"))
+    return with_rate(agg)
 
 
 def comorbidity_category_pairs_job(spark, folder):
@@ -231,11 +259,12 @@ group by 1, 2
 
 def diabetes_position_rates(stg: DataFrame) -> DataFrame:
     """Thirty-day readmission by the first position coding diabetes (0 when none does)."""
+    diabetes = next(c[3] for c in CATEGORY_CATALOG if c[0] == "Diabetes")
     expr = None
     for i in range(1, len(DIAGNOSIS_COLUMNS) + 1):
-        cond = F.col(f"_cat{i}") == "Diabetes"
+        cond = F.col(f"_cat{i}") == diabetes
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    cats = _with_position_categories(stg)
+    cats = category_sets(stg)
     return readmission_rates(cats.withColumn("diabetes_position", expr.otherwise(F.lit(0))), ["diabetes_position"])
 
 
