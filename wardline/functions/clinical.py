@@ -140,26 +140,44 @@ def icd9_integer(code: Column) -> Column:
                   checked.cast("int"))
 
 
-def icd9_category(root: Column) -> Column:
-    """Category of a numeric code root by inclusive ranges; NULL or unmatched is 'Other'."""
-    expr = None
-    for name, _label, _desc, _order, ranges in CATEGORY_CATALOG:
-        if not ranges:
-            continue
-        cond = reduce(lambda a, b: a | b, [root.between(lo, hi) for lo, hi in ranges])
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit("Other"))
+# Every category range lies within 0..999, so classification is a lookup in a
+# table of 1000 entries generated from the ranges above (root -> display order).
+ROOT_LIMIT = 1000
 
 
-def icd9_category_order(root: Column) -> Column:
-    """Display order (1..9) of the category of a numeric code root; 9 ('Other') when NULL or unmatched."""
-    expr = None
+def _order_by_root() -> list[int]:
+    other = CATEGORY_CATALOG[-1][3]
+    table = [other] * ROOT_LIMIT
     for _name, _label, _desc, order, ranges in CATEGORY_CATALOG:
-        if not ranges:
-            continue
-        cond = reduce(lambda a, b: a | b, [root.between(lo, hi) for lo, hi in ranges])
-        expr = F.when(cond, F.lit(order)) if expr is None else expr.when(cond, F.lit(order))
-    return expr.otherwise(F.lit(CATEGORY_CATALOG[-1][3]))
+        for lo, hi in ranges:
+            for root in range(lo, hi + 1):
+                table[root] = order
+    return table
+
+
+_ORDER_BY_ROOT = _order_by_root()
+
+
+def icd9_category_order(root: Column) -> Column:
+    """Display order (1..9) of the category of a numeric code root; 9 ('Other') when NULL or unmatched.
+
+    The root is looked up in a constant table rather than tested against each
+    range, so it is evaluated once however many rules there are.
+    """
+    table = F.array(*[F.lit(o) for o in _ORDER_BY_ROOT])
+    other = F.lit(CATEGORY_CATALOG[-1][3])
+    inside = (root >= 0) & (root < ROOT_LIMIT)
+    return F.coalesce(F.when(inside, F.element_at(table, root + 1)), other)
+
+
+def category_name(order: Column) -> Column:
+    """Category name for a display order 1..9."""
+    return F.element_at(F.array(*[F.lit(c[0]) for c in CATEGORY_CATALOG]), order)
+
+
+def icd9_category(root: Column) -> Column:
+    """Category of a numeric code root by inclusive ranges; NULL or unmatched is 'Other'."""
+    return category_name(icd9_category_order(root))
 
 
 # Patient segments by lifetime encounter count: (label, lowest count, highest count).
