@@ -191,7 +191,7 @@ VALID_OUTCOMES = ("<30", ">30", "NO")
 
 
 def triage(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
-    """Every extract row with ``reasons`` it breaks the source contract (in rule order) and ``quarantined``.
+    """Every extract row with ``reasons`` it breaks the source rules (in rule order) and ``quarantined``.
 
     Repeated ids are found by counting ids in an aggregation and joining the
     counts back, which adaptive execution can split when one id is hot.
@@ -231,12 +231,12 @@ def quarantine_invalid_encounters_job(spark, folder):
 
 
 def quarantined_rows(warehouse: Warehouse, name: str = "encounter_triage") -> DataFrame:
-    """The quarantine table: rows breaking the source contract, with reasons."""
+    """The quarantine table: rows breaking the source rules, with reasons."""
     return warehouse.table(name).where(F.col("status") == "quarantine")
 
 
 def clean_rows(warehouse: Warehouse, name: str = "encounter_triage") -> DataFrame:
-    """The clean table: rows that meet the source contract."""
+    """The clean table: rows that meet the source rules."""
     return warehouse.table(name).where(F.col("status") == "clean").drop("reasons", "quarantined", "status")
 
 
