@@ -8,23 +8,37 @@ from pyspark.sql import functions as F
 from wardline.session import checkpoint_dir
 
 
+def _roots(parents: DataFrame) -> DataFrame:
+    """Replace each node's parent by the root that parents lead to; the way halves in every pass."""
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("root"))
+        step = parents.join(above, "parent").select("node", "parent", "root").checkpoint()
+        parents = step.select("node", F.col("root").alias("parent"))
+        if step.filter("root != parent").isEmpty():
+            return parents
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (columns a and b) can reach: node, component.
 
-    Every pass takes the smallest label among a node's neighbours and then the
-    label of that label, so distances halve; it ends when no label changes.
-    Passes only group and join, so neither a node with very many links nor a huge
-    component gathers in one task.  Nodes without links are absent.
+    Every node takes the smallest of itself and its neighbours as its parent, and
+    all nodes under one root merge into it.  Links between merged nodes vanish, so
+    the graph shrinks in every pass until no link is left.  Passes only group and
+    join, so neither a node with very many links nor a huge component gathers in
+    one task.  Nodes without links to others are absent.
     """
     checkpoint_dir(links.sparkSession)
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.filter("a != b").distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")).checkpoint()
+    links = links.select("a", "b").filter("a != b").distinct().checkpoint()
+    found = None
     while True:
-        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        nearer = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
-        beyond = labels.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
-        step = nearer.join(beyond, "via").select("node", "old", F.least("via", "beyond").alias("component")).checkpoint()
-        labels = step.select("node", "component")
-        if step.filter("component != old").isEmpty():
-            return labels
+        both = links.union(links.select("b", "a")).toDF("node", "near")
+        parents = _roots(both.groupBy("node").agg(F.least("node", F.min("near")).alias("parent")))
+        if found is None:
+            found = parents.toDF("node", "component")
+        else:
+            merged = parents.toDF("component", "parent")
+            found = found.join(merged, "component", "left").select("node", F.coalesce("parent", "component").alias("component")).checkpoint()
+        links = links.join(parents.toDF("a", "x"), "a").join(parents.toDF("b", "y"), "b").filter("x != y")
+        links = links.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().checkpoint()
+        if links.isEmpty():
+            return found

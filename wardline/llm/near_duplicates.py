@@ -178,8 +178,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 4, percent: int = 80) -
     facts_a, facts_b = facts.alias("p"), facts.alias("q")
     heads = members.filter("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     heads = heads.join(facts_a, F.col("a") == F.col("p.node")).join(facts_b, F.col("b") == F.col("q.node")).filter(_may_link("p", "q", percent))
-    links = confirmed(heads.select("a", "b"))
-    classes = connected_components(links)
+    classes = connected_components(confirmed(heads.select("a", "b")))
 
     # Buckets that still hold several classes: compare what is outside the head's class with the rest.
     of = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"{name}_class"))
@@ -192,8 +191,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 4, percent: int = 80) -
     apart = (F.col("p.band") == F.col("q.band")) & (F.col("p.class") != F.col("q.class"))
     once = (F.col("q.class") == F.col("q.head_class")) | (F.col("p.node") < F.col("q.node"))
     pairs = outside.join(others, apart & once & _may_link("p", "q", percent)).select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct()
-    links = links.union(confirmed(pairs))
-    classes = connected_components(links)
+    classes = connected_components(classes.toDF("a", "b").union(confirmed(pairs)))
 
     reached = own.join(classes, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("reached"))
     found = signed.join(reached, ["set_a", "set_b"], "left")
