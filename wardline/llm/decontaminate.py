@@ -164,8 +164,8 @@ def find_quoted_items(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
     """Spans of ``docs`` (doc_id, text) that quote ``items`` (item_id, text).
 
     Words are runs of letters, digits and non-ASCII characters; A-Z count as a-z.
-    Returns doc_id, n_words and spans, an array of (start, stop, item_id) with word
-    positions, empty for a clean document.  Rows of ``docs`` that repeat both id and
+    Returns doc_id, text_key (xxhash64 of the text), n_words and spans, an array of
+    (start, stop, item_id) with word positions, empty for a clean document.  Rows of ``docs`` that repeat both id and
     text give one row.  Null and empty texts have no words: as documents they are
     clean, as items they are found nowhere.  Repeated items are reported once for
     each item_id.  An empty ``docs`` gives an empty result.  Other columns are ignored.
@@ -201,7 +201,7 @@ def find_quoted_items(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
             _find_windows(ids, words.hash, windows, index),
             f"doc_id {id_kind}, text_key long, n_words long, spans array<struct<start: long, stop: long, item_id: {item_kind}>>"))
     spans = reduce(DataFrame.union, found).groupBy("doc_id", "text_key").agg(F.first("n_words").alias("n_words"), F.flatten(F.collect_set("spans")).alias("spans"))
-    return spans.select("doc_id", "n_words", F.array_sort(F.array_distinct("spans")).alias("spans"))
+    return spans.select("doc_id", "text_key", "n_words", F.array_sort(F.array_distinct("spans")).alias("spans"))
 
 
 def covered_words(spans: str) -> Column:

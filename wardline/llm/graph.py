@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from wardline.session import checkpoint_dir
 
 
-def _roots(parents: DataFrame) -> DataFrame:
-    """Replace each node's parent by the root that parents lead to; the way halves in every pass."""
+def find_roots(parents: DataFrame, count: str = "steps") -> DataFrame:
+    """Replace each node's parent by the root that parents lead to, with the number of steps there.
+
+    ``parents`` has node and parent; a root is its own parent, and there are no
+    circles.  The way left halves in every pass.
+    """
+    parents = parents.select("node", "parent", F.when(F.col("node") == F.col("parent"), 0).otherwise(1).cast("long").alias(count))
     while True:
-        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("root"))
-        step = parents.join(above, "parent").select("node", "parent", "root").checkpoint()
-        parents = step.select("node", F.col("root").alias("parent"))
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("root"), F.col(count).alias("further"))
+        step = parents.join(above, "parent").select("node", "parent", "root", (F.col(count) + F.col("further")).alias(count)).checkpoint()
+        parents = step.select("node", F.col("root").alias("parent"), count)
         if step.filter("root != parent").isEmpty():
             return parents
 
@@ -32,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     found = None
     while True:
         both = links.union(links.select("b", "a")).toDF("node", "near")
-        parents = _roots(both.groupBy("node").agg(F.least("node", F.min("near")).alias("parent")))
+        parents = find_roots(both.groupBy("node").agg(F.least("node", F.min("near")).alias("parent"))).select("node", "parent")
         if found is None:
             found = parents.toDF("node", "component")
         else:

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardline.llm.words import blocks, mix, text_bytes
 from wardline.sources.tables import read_table
@@ -29,6 +30,7 @@ LEAST_SHARE = 1 / 20_000
 TABLE_BITS, HASHES = 18, 3
 _LANGUAGES_AT_ONCE = 16
 _EDGE = "  "
+_PREPARED, _HAS_LETTER = "prepared text", "has letter"
 
 
 def _prepared(text: str) -> Column:
@@ -105,7 +107,7 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
     return LanguageFilters(languages, table, false_rate)
 
 
-def _identify(filters: LanguageFilters):
+def _identify(filters: LanguageFilters, kept: list[str]):
     languages = pa.array([*filters.languages, "und"])
     # All n-grams have one of 2**GRAM_BITS hashes: look each up once, not at every place.
     masks = None
@@ -115,8 +117,8 @@ def _identify(filters: LanguageFilters):
         if masks is None:
             masks = np.bitwise_and.reduce([filters.table[at] for at in _rows_of(np.arange(1 << GRAM_BITS))])
         for batch in batches:
-            for rows in blocks(batch, "text"):
-                grams, whole, start = _grams(rows.column("text"))
+            for rows in blocks(batch, _PREPARED):
+                grams, whole, start = _grams(rows.column(_PREPARED))
                 full = np.flatnonzero(np.diff(start))
                 count = np.zeros(rows.num_rows)
                 hits = np.zeros((len(filters.languages), rows.num_rows))
@@ -129,26 +131,27 @@ def _identify(filters: LanguageFilters):
                             hits[k, full] = np.add.reduceat((found >> np.uint64(k % 64) & np.uint64(1)).astype(np.uint8), begin, dtype=np.int64)
                 wrong = filters.false_rate[:, None]
                 hits = np.maximum(0, (hits - count * wrong) / (1 - wrong))
-                known = rows.column("has_letter").to_numpy(zero_copy_only=False).astype(bool) & (len(filters.languages) > 0)
+                known = rows.column(_HAS_LETTER).to_numpy(zero_copy_only=False).astype(bool) & (len(filters.languages) > 0)
                 best = np.where(known, hits.argmax(axis=0) if len(hits) else 0, len(filters.languages))
                 total = hits.sum(axis=0)
                 score = np.divide(hits.max(axis=0, initial=0), total, out=np.zeros(len(total)), where=known & (total > 0))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_key"), languages.take(pa.array(best)), pa.array(score)], names=["doc_id", "text_key", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*map(rows.column, kept), languages.take(pa.array(best)), pa.array(score)], names=[*kept, "lang_pred", "score"])
     return run
 
 
-def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Predict the language of each row of ``docs`` (doc_id, text) from its text alone.
+def identify_languages(docs: DataFrame, filters: LanguageFilters, keep: list[str]) -> DataFrame:
+    """Predict the language of each row of ``docs`` from its text alone.
 
-    Returns doc_id, text_key (a hash of the text that tells apart rows with one
-    doc_id), lang_pred and score.  The score is the best language's share of all
+    Returns the columns named in ``keep``, lang_pred and score, in place of any that
+    ``docs`` has under these two names.  The score is the best language's share of all
     corrected hits, from 0 to 1.  Texts that are null or have no letter are ``und``
     with score 0, as is everything when no language was learned.  A tie goes to the
-    first language in code point order.
+    first language in code point order.  An empty table gives an empty result.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _prepared("text").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return rows.mapInArrow(_identify(filters), f"doc_id {kind}, text_key long, lang_pred string, score double")
+    kept = [c for c in keep if c not in ("lang_pred", "score")]
+    rows = docs.select(*(F.col(f"`{c}`") for c in kept), _prepared("text").alias(_PREPARED), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(_HAS_LETTER))
+    schema = T.StructType([docs.schema[c] for c in kept]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(_identify(filters, kept), schema)
 
 
 def held_out(doc_id: str) -> Column:
@@ -160,4 +163,4 @@ def identify_languages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the four fifths that are not held out."""
     docs = read_table(spark, folder, "documents")
     filters = learn_languages(docs.filter(~held_out("doc_id")))
-    return identify_languages(docs, filters).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+    return identify_languages(docs, filters, ["doc_id"]).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
