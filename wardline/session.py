@@ -35,10 +35,8 @@ def build_session(master: str | None = None, app_name: str = "wardline", conf: d
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; it must be set."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    """The shared folder named by ``spark.checkpoint.dir``, or one beside the stored tables if unset."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or join_path(warehouse_dir(spark), "_checkpoints")
     spark.sparkContext.setCheckpointDir(path)
     return path
 
