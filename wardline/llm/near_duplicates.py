@@ -13,9 +13,9 @@ links connect.
    corrected for the quarter that agrees by chance, estimates the similarity by
    counting bits, and pairs that come near the threshold are confirmed on their full sets.
 4. Where a bucket still holds more than one class, its members outside the class
-   of that first one are compared with all members of other classes in the same
-   way.  So no link is lost, and a bucket of thousands of copies costs thousands
-   of comparisons, not their square.
+   of that first one are a query set: each is compared with all members of other
+   classes, in blocks of bounded size, in the same way.  One link to a class is
+   enough.  So no link is lost, and no table of pairs within a bucket is made.
 
 At similarity 0.8, two documents miss each other in all 25 bands once in 20,000 pairs.
 """
@@ -36,6 +36,7 @@ from wardline.sources.tables import read_table
 
 FUNCTIONS, BANDS, BAND_ROWS, BITS = 128, 25, 5, 2
 _PARTS = FUNCTIONS * BITS // 64
+BLOCK_MEMBERS, TASK_MEMBERS = 256, 4_000
 _LANES = 0x5555555555555555  # the lower bit of each two-bit value
 _SEEDS = mix(np.arange(1, 2 * FUNCTIONS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _XOR = _SEEDS[:FUNCTIONS].astype(np.uint32)
@@ -131,17 +132,58 @@ def _confirm(percent: int):
     return run
 
 
+def _most_unequal(percent: int) -> float:
+    """Two-bit values that may differ at the threshold, with four standard errors to spare."""
+    by_chance = 0.5 ** BITS
+    agree = by_chance + (1 - by_chance) * percent / 100
+    return FUNCTIONS * (1 - agree) + 4 * (FUNCTIONS * agree * (1 - agree)) ** 0.5
+
+
+def _search_blocks(percent: int):
+    """Link each asking document to the classes that hold a similar one in its block."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        column = lambda name: rows.column(name).to_numpy()
+        band, block, asks, head, size = (column(x) for x in ("band", "block", "asks", "in_head", "n_shingles"))
+        number = rows.column("class").combine_chunks().dictionary_encode()
+        number = (number.chunk(0) if isinstance(number, pa.ChunkedArray) else number).indices.to_numpy()
+        node = column("node")
+        bits = np.stack([column(f"bits{k}") for k in range(_PARTS)], axis=1).view(np.uint64)
+        bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for chunk in rows.column("shingles").chunks for x in chunk]
+        order = np.lexsort((asks, block, band))
+        cuts = np.flatnonzero(np.r_[True, (band[order][1:] != band[order][:-1]) | (block[order][1:] != block[order][:-1]), True])
+        links = []
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            group = order[low:high]
+            members = group[~asks[group]]
+            for one in group[asks[group]]:
+                near = members[(number[members] != number[one]) & (head[members] | (node[members] > node[one]))]
+                small, large = np.minimum(size[near], size[one]), np.maximum(size[near], size[one])
+                near = near[100 * small >= percent * large]
+                odd = bits[near] ^ bits[one]
+                near = near[np.bitwise_count((odd | odd >> np.uint64(1)) & np.uint64(_LANES)).sum(axis=1) <= _most_unequal(percent)]
+                # Documents that share several bands meet in the first of them only.
+                near = near[bands[one][(bands[near] == bands[one]).argmax(axis=1)] == band[one]]
+                if len(near):
+                    own, start = sets[one], np.r_[0, np.cumsum(size[near])]
+                    theirs = np.concatenate([sets[k] for k in near])
+                    shared = np.add.reduceat(own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs, start[:-1], dtype=np.int64)
+                    near = near[100 * shared >= percent * (size[near] + len(own) - shared)]
+                    links += [(one, near[k]) for k in np.unique(number[near], return_index=True)[1]]
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": rows.column("node").take(pa.array(a)), "b": rows.column("node").take(pa.array(b))})
+    return run
+
+
 def _may_link(x: str, y: str, percent: int) -> Column:
     """Whether sizes allow the similarity and the packed bits estimate it within four standard errors."""
     differ = []
     for k in range(_PARTS):
         odd = F.col(f"{x}.bits{k}").bitwiseXOR(F.col(f"{y}.bits{k}"))
         differ.append(F.bit_count(odd.bitwiseOR(F.shiftrightunsigned(odd, 1)).bitwiseAND(F.lit(_LANES))))
-    by_chance = 0.5 ** BITS
-    agree = by_chance + (1 - by_chance) * percent / 100
-    most = FUNCTIONS * (1 - agree) + 4 * (FUNCTIONS * agree * (1 - agree)) ** 0.5
     smaller, larger = (f(f"{x}.n_shingles", f"{y}.n_shingles") for f in (F.least, F.greatest))
-    return (100 * smaller >= percent * larger) & (sum(differ[1:], differ[0]) <= F.lit(most))
+    return (100 * smaller >= percent * larger) & (sum(differ[1:], differ[0]) <= F.lit(_most_unequal(percent)))
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 4, percent: int = 80) -> DataFrame:
@@ -185,13 +227,16 @@ def near_duplicate_classes(docs: DataFrame, width: int = 4, percent: int = 80) -
     placed = members.join(of("node"), "node", "left").join(of("head"), "head", "left").select(
         "band", "node", F.coalesce("node_class", "node").alias("class"), F.coalesce("head_class", "head").alias("head_class"))
     open_bands = placed.filter("class != head_class").select("band").distinct()
-    placed = placed.join(open_bands, "band").join(facts, "node").checkpoint()
-    outside = placed.filter("class != head_class").alias("p")
-    others = placed.alias("q")
-    apart = (F.col("p.band") == F.col("q.band")) & (F.col("p.class") != F.col("q.class"))
-    once = (F.col("q.class") == F.col("q.head_class")) | (F.col("p.node") < F.col("q.node"))
-    pairs = outside.join(others, apart & once & _may_link("p", "q", percent)).select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct()
-    classes = connected_components(classes.toDF("a", "b").union(confirmed(pairs)))
+    placed = placed.join(open_bands, "band").checkpoint()
+    blocks = placed.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
+    placed = placed.join(blocks, "band").withColumn("in_head", F.col("class") == F.col("head_class"))
+    member = placed.select("band", "node", "class", "in_head", F.lit(False).alias("asks"), F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    asking = placed.filter("not in_head").select("band", "node", "class", "in_head", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    profiles = facts.join(nodes.select("node", "bands"), "node").join(sets.toDF("node", "shingles"), "node")
+    tasks = placed.count() // TASK_MEMBERS + 1
+    compared = member.union(asking).join(profiles, "node").withColumn("task", F.pmod(F.xxhash64("band", "block"), F.lit(tasks)))
+    further = compared.groupBy("task").applyInArrow(_search_blocks(percent), f"a {kind}, b {kind}").checkpoint()
+    classes = connected_components(classes.toDF("a", "b").union(further))
 
     reached = own.join(classes, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("reached"))
     found = signed.join(reached, ["set_a", "set_b"], "left")
