@@ -32,17 +32,26 @@ from wardline.plans.staging import (
     stg_encounters,
     stg_medications,
 )
+from wardline.functions.clinical import is_malformed_icd9
 from wardline.sources.tables import Warehouse, publish_view
 
 MODEL_ORDER = ("stg_encounters", "stg_diagnoses", "stg_medications", "int_age_numeric", "int_icd9_grouped",
                "fct_encounter", "dim_patient", "dim_diagnosis_category")
 
 
+def refuse_malformed_codes(diagnoses: DataFrame) -> None:
+    """Stop before anything is stored if a code at any position cannot be classified."""
+    found = diagnoses.where(is_malformed_icd9(F.col("icd9_code"))).select("icd9_code").distinct().limit(10).collect()
+    if found:
+        raise ValueError("malformed diagnosis codes, such as " + ", ".join(sorted(r.icd9_code for r in found)))
+
+
 def build_all_models(raw: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish the five views and store the three marts; return every model by name."""
     stg = publish_view(stg_encounters(raw), "stg_encounters")
     diagnoses = publish_view(stg_diagnoses(stg), "stg_diagnoses")
     medications = publish_view(stg_medications(raw), "stg_medications")
+    refuse_malformed_codes(diagnoses)
     ages = publish_view(int_age_numeric(stg), "int_age_numeric")
     grouped = publish_view(int_icd9_grouped(diagnoses), "int_icd9_grouped")
     fct = warehouse.replace(fct_encounter(stg), "fct_encounter")

@@ -20,7 +20,6 @@ from wardline.plans.marts import dim_patient, fact_from_folder
 
 FEATURES = ("total_encounters", "avg_length_of_stay_days", "avg_num_medications", "avg_num_lab_procedures")
 K = 4
-MAX_PASSES = 500
 SEED = 7
 
 
@@ -58,11 +57,16 @@ def _centroids(points: DataFrame, assignment: Column, features) -> dict:
     return {r["cluster_id"]: [r[f] for f in features] for r in rows}
 
 
-def lloyd(points: DataFrame, initial, features=FEATURES, max_passes: int = MAX_PASSES):
-    """Iterate assignment and averaging until the centroids no longer change."""
+def lloyd(points: DataFrame, initial, features=FEATURES):
+    """Iterate assignment and averaging until no point changes its cluster.
+
+    Every pass lowers the total squared distance, so the iteration ends.
+    """
     centroids = [list(map(float, c)) for c in initial]
     k = len(centroids)
-    for _ in range(max_passes):
+    if points.select(*features).distinct().limit(k).count() < k:
+        raise ValueError(f"{k} clusters need at least {k} distinct points")
+    while True:
         found = _centroids(points, _assign(points, centroids, features), features)
         if len(found) < k:
             # Re-seed an empty cluster with the point farthest from its centroid.
@@ -72,10 +76,10 @@ def lloyd(points: DataFrame, initial, features=FEATURES, max_passes: int = MAX_P
                 if i not in found:
                     found[i] = [far[f] for f in features]
         new = [found[i] for i in range(k)]
-        if new == centroids:
-            break
+        moved = points.where(_assign(points, new, features) != _assign(points, centroids, features))
         centroids = new
-    return centroids
+        if moved.isEmpty():
+            return centroids
 
 
 def patient_utilization_clusters(patients: DataFrame, k: int = K, seed: int = SEED) -> DataFrame:

@@ -20,9 +20,8 @@ from wardline.operators.rates import readmission_rates, with_rate
 from wardline.plans import sqltext as _q
 from wardline.plans.marts import FCT_ENCOUNTER_SQL, fct_encounter
 from wardline.plans.staging import extract, stg_encounters
-from wardline.session import checkpoint_dir
 from wardline.sources.schema import ATTRIBUTE_NAMES, EXTRACT_COLUMNS
-from wardline.sources.tables import Warehouse, read_table
+from wardline.sources.tables import Warehouse, read_table, source_key
 
 CURRENT_TABLE = "encounter_current"
 
@@ -71,22 +70,18 @@ def merge_into_current(warehouse: Warehouse, incoming: DataFrame, name: str = CU
 
     The stored versions and the incoming rows compete by the same ordering,
     so re-applying a delivery changes nothing and an older version never
-    replaces a newer one.  When the table already exists the merged result is
-    checkpointed first, cutting its lineage from the files being replaced.
+    replaces a newer one.  A merge that fails leaves the stored state as it was.
     """
     cols = list(EXTRACT_COLUMNS) + ["received_at"]
-    incoming = incoming.select(*cols)
+    rows = incoming.select(*cols)
     if warehouse.exists(name):
-        current = warehouse.table(name).select(*cols)
-        checkpoint_dir(warehouse.spark)
-        merged = latest_versions(current.unionByName(incoming)).checkpoint(eager=True)
-    else:
-        merged = latest_versions(incoming)
-    return warehouse.replace(merged, name)
+        rows = warehouse.table(name).select(*cols).unionByName(rows)
+    return warehouse.replace(latest_versions(rows), name)
 
 
 def merge_extract_deliveries_job(spark: SparkSession, folder: str) -> DataFrame:
-    warehouse = Warehouse(spark, database="raw")
+    """Merge all deliveries of ``folder`` into its own current-state table."""
+    warehouse = Warehouse(spark, database=f"raw/{source_key(folder)}")
     rows = delivered_rows(extract(spark, folder), deliveries_table(spark, folder))
     return merge_into_current(warehouse, rows)
 

@@ -7,9 +7,11 @@ session catalog so SQL users can query them by name.
 
 from __future__ import annotations
 
+import hashlib
 import re
+import time
+from uuid import uuid4
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.session import join_path, warehouse_dir
@@ -26,11 +28,19 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def source_key(source: str) -> str:
+    """Stable short name for a source location, so that each source keeps its own state."""
+    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+
+
 class Warehouse:
-    """Stored tables under ``<root>/<database>/<name>``, replaced in full on each write.
+    """Stored tables under ``<root>/<database>/<name>``, one folder for each version.
 
-    ``root`` defaults to the session's warehouse directory, which on a
-    cluster is shared storage.
+    ``root`` defaults to the session's warehouse directory, which on a cluster is
+    shared storage.  A version counts once its write has finished, and readers take
+    the newest.  Earlier versions stay, so results that still read them keep working
+    and a write that fails changes nothing.  Remove old versions by age when no job
+    can be reading them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str = "analytics"):
@@ -42,28 +52,39 @@ class Warehouse:
         return join_path(self.root, self.database, name)
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name``, replacing earlier contents; return the stored table.
-
-        Each task writes its own files and the job commits them together, so a
-        lost executor only re-runs its tasks and a rerun of the same input
-        leaves an identical table.
-        """
-        writer = df.write.mode("overwrite").format("parquet")
+        """Store ``df`` as the new version of table ``name`` and return that version."""
+        version = join_path(self.path(name), f"version-{time.time_ns():020d}-{uuid4().hex[:8]}")
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
-        return self.table(name)
+        writer.save(version)
+        return self._publish(version, name)
+
+    def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Store one micro-batch in its own folder of a table that grows; a replay writes the same folder."""
+        df.write.mode("overwrite").parquet(join_path(self.path(name), f"batch={batch_id}"))
 
     def exists(self, name: str) -> bool:
-        """True when a complete table ``name`` has been stored."""
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        """True when a complete version of table ``name`` is stored."""
+        return self._newest(name) is not None
 
     def table(self, name: str) -> DataFrame:
-        """Read a stored table and publish it under ``<database>_<name>`` for SQL users."""
-        df = self.spark.read.parquet(self.path(name))
+        """Read the newest complete version and publish it under ``<database>_<name>`` for SQL users."""
+        version = self._newest(name)
+        if version is None:
+            raise LookupError(f"no complete version of table {name} under {self.path(name)}")
+        return self._publish(version, name)
+
+    def _newest(self, name: str) -> str | None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        versions = sorted(str(x.getPath().getName()) for x in files.listStatus(folder) if x.isDirectory())
+        done = lambda version: files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(join_path(self.path(name), version, "_SUCCESS")))
+        return next((join_path(self.path(name), v) for v in reversed(versions) if v.startswith("version-") and done(v)), None)
+
+    def _publish(self, version: str, name: str) -> DataFrame:
+        df = self.spark.read.parquet(version)
         df.createOrReplaceTempView(re.sub(r"\W", "_", f"{self.database}_{name}"))
         return df

@@ -54,8 +54,8 @@ def ingest_csv_stream(spark: SparkSession, landing: str, places: StreamPlaces,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         rows, profile = parse_csv_lines(file_lines(batch))
-        places.warehouse.replace(rows, f"{RAW_TABLE}/batch={batch_id}")
-        places.warehouse.replace(profile, f"{PROFILE_TABLE}/batch={batch_id}")
+        places.warehouse.write_batch(rows, RAW_TABLE, batch_id)
+        places.warehouse.write_batch(profile, PROFILE_TABLE, batch_id)
 
     run(files.writeStream.foreachBatch(load).option("checkpointLocation", places.checkpoint))
     profiles = places.warehouse.path(PROFILE_TABLE)
