@@ -40,7 +40,7 @@ def unquote(messages: DataFrame) -> DataFrame:
     spoken = F.filter("lines", lambda x: ~((x.level == 0) & x.words.rlike(_ATTRIBUTION)))
     parts = messages.select("message_id", line.alias("lines")).withColumn("lines", F.when(F.exists("lines", lambda x: x.level > 0), spoken).otherwise(F.col("lines")))
     return parts.select(
-        "message_id", F.trim(_level_text("lines", 0)).alias("text"), _digest(_level_text("lines", 0)).alias("says"),
+        "message_id", F.regexp_replace(_level_text("lines", 0), r"^\s+|\s+$", "").alias("text"), _digest(_level_text("lines", 0)).alias("says"),
         _digest(_level_text("lines", 1)).alias("quotes"), _digest(_level_text("lines", 2)).alias("requotes"))
 
 
