@@ -212,7 +212,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, aspects: list[str], rounds
     described = docs.select("doc_id", "text", key("source"), key("lang")).mapInArrow(_describe, f"doc_id {kind}, words binary, facts binary")
     known = labels.filter("doc_id is not null").groupBy("doc_id").agg(*(F.min(x).cast("int").alias(f"good_{k}") for k, x in enumerate(aspects)))
     tuning = F.pmod(F.xxhash64("doc_id", F.lit("tuning")), F.lit(5)) == 0
-    rows = described.join(known, "doc_id", "left").withColumn("tuning", tuning).checkpoint()
+    # Labels grow with the corpus, so they are never broadcast.
+    rows = described.join(known.hint("merge"), "doc_id", "left").withColumn("tuning", tuning).checkpoint()
     judges = []
     for k in range(len(aspects)):
         own, views = rows.withColumn("good", F.col(f"good_{k}")), None
