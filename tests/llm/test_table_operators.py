@@ -85,6 +85,13 @@ def test_conversations_from_quotes(spark):
         (5, 0, 5, None, "Lost."), (6, 0, 6, None, ""), (7, 0, 7, None, "")]
 
 
+def test_replies_to_a_common_greeting_stay_in_their_conversation(spark):
+    """The chat turns are made up for the test."""
+    rows = [(10 * k + turn, text) for k in range(40) for turn, text in enumerate(["Hello", "Hi!\n> Hello", "How are you?\n> Hi!\n> > Hello"])]
+    found = rebuild_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {(r.message_id, r.conversation_id, r.position) for r in found} == {(10 * k + turn, 10 * k, turn) for k in range(40) for turn in range(3)}
+
+
 def test_quality_on_unlabelled_texts(spark):
     """Insults stand for a bad text; all texts are made up for the test."""
     rng = np.random.default_rng(3)

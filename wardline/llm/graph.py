@@ -12,15 +12,20 @@ def find_roots(parents: DataFrame, count: str = "steps") -> DataFrame:
     """Replace each node's parent by the root that parents lead to, with the number of steps there.
 
     ``parents`` has node and parent; a root is its own parent, and there are no
-    circles.  The way left halves in every pass.
+    circles.  The way left halves in every pass, and only nodes still on their way
+    take part in the next.
     """
     parents = parents.select("node", "parent", F.when(F.col("node") == F.col("parent"), 0).otherwise(1).cast("long").alias(count))
+    done, left = None, parents
     while True:
-        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("root"), F.col(count).alias("further"))
-        step = parents.join(above, "parent").select("node", "parent", "root", (F.col(count) + F.col("further")).alias(count)).checkpoint()
-        parents = step.select("node", F.col("root").alias("parent"), count)
-        if step.filter("root != parent").isEmpty():
-            return parents
+        known = left if done is None else done.union(left)
+        above = known.select(F.col("node").alias("parent"), F.col("parent").alias("root"), F.col(count).alias("further"))
+        step = left.join(above, "parent").select("node", "parent", "root", (F.col(count) + F.col("further")).alias(count)).checkpoint()
+        arrived = step.filter("root = parent").select("node", F.col("root").alias("parent"), count)
+        done = arrived if done is None else done.union(arrived)
+        left = step.filter("root != parent").select("node", F.col("root").alias("parent"), count)
+        if left.isEmpty():
+            return done
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.graph import find_roots
-from wardline.llm.ranges import running_totals
+from wardline.llm.ranges import largest_ahead, running_totals
 from wardline.session import checkpoint_dir
 
 _MARKS = r"^\s?(?:>\s?)+"
@@ -30,7 +30,7 @@ def _level_text(lines: str, level: int) -> Column:
 def _digest(text: Column) -> Column:
     """Hash of a text without case and spacing; null for one without words."""
     plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain != "", F.sha2(plain, 256))
+    return F.when(plain != "", F.unhex(F.md5(plain)))
 
 
 def unquote(messages: DataFrame) -> DataFrame:
@@ -49,9 +49,9 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
 
     Returns conversation_id (its first message), position from 0 in reply order
     (answers after what they answer, then by id), message_id, answers (the message it
-    replies to, or null) and text without quotes.  A reply answers the earliest message
-    that says what it quotes and itself quoted the same; if none did, the earliest that
-    says it.  Only earlier messages can be answered, so replies never form a circle.
+    replies to, or null) and text without quotes.  A reply answers the latest message
+    before it that says what it quotes and itself quoted the same; if none did, the
+    latest that says it.  Only earlier messages can be answered, so replies never form a circle.
     Null and empty texts answer nothing and nothing answers them.  Rows with a null
     message_id are left out, and of rows that repeat one the smallest text counts.
     Other columns are ignored.  An empty table gives an empty result.
@@ -59,14 +59,15 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     checkpoint_dir(messages.sparkSession)
     rows = messages.filter("message_id is not null").groupBy("message_id").agg(F.min("text").alias("text"))
     rows = unquote(rows).checkpoint()
-    # One message stands for all that say the same, so a greeting that millions share joins once.
-    said = rows.filter("says is not null")
-    exact = said.groupBy(F.col("says").alias("quotes"), F.coalesce("quotes", F.lit("")).alias("before")).agg(F.min("message_id").alias("exact"))
-    alike = said.groupBy(F.col("says").alias("quotes")).agg(F.min("message_id").alias("alike"))
-    replies = rows.filter("quotes is not null").select("message_id", "quotes", F.coalesce("requotes", F.lit("")).alias("before"))
-    answers = replies.join(exact, ["quotes", "before"], "left").join(alike, "quotes", "left")
-    earlier = lambda name: F.when(F.col(name) < F.col("message_id"), F.col(name))
-    answers = answers.select("message_id", F.coalesce(earlier("exact"), earlier("alike")).alias("answers"))
+    # Each passage lists who says it and who quotes it, with and without what was quoted
+    # before.  Ordered by id, the last speaker ahead of a reply is the one it answers.
+    exact = lambda passage, before: F.concat(passage, F.coalesce(before, F.unhex(F.lit("00"))))
+    said = rows.filter("says is not null").select("message_id", F.col("message_id").alias("speaker"), F.explode(F.array("says", exact("says", "quotes"))).alias("passage"))
+    asked = rows.filter("quotes is not null").select("message_id", F.lit(None).cast(rows.schema["message_id"].dataType).alias("speaker"), F.explode(F.array("quotes", exact("quotes", "requotes"))).alias("passage"))
+    # A message that says what it quotes does not answer itself: null speakers come first.
+    found = largest_ahead(said.union(asked), "passage", ["message_id", "speaker"], "speaker").filter("speaker is null")
+    alone = F.length("passage") == 16
+    answers = found.groupBy("message_id").agg(F.coalesce(F.max(F.when(~alone, F.col("before"))), F.max(F.when(alone, F.col("before")))).alias("answers"))
     linked = rows.join(answers, "message_id", "left").select("message_id", "text", "answers").checkpoint()
 
     parents = linked.select(F.col("message_id").alias("node"), F.coalesce("answers", "message_id").alias("parent"))
