@@ -18,6 +18,7 @@ CASES = [
     ("delivery_reconciliation", d.delivery_reconciliation_job, d.DELIVERY_RECONCILIATION_SQL),
     ("quarantine_invalid_encounters", d.quarantine_invalid_encounters_job, d.QUARANTINE_INVALID_ENCOUNTERS_SQL),
     ("duplicate_encounter_report", d.duplicate_encounter_report_job, d.DUPLICATE_ENCOUNTER_REPORT_SQL),
+    ("encounter_history", d.snapshot_encounter_history_job, d.SNAPSHOT_ENCOUNTER_HISTORY_SQL),
 ]
 
 

@@ -84,3 +84,14 @@ def test_cluster_laws(spark, small):
         d = {k: math.dist(points[pid], cen) for k, cen in centroids.items()}
         assert abs(dist - d[c]) < 1e-6
         assert d[c] <= min(d.values()) + 1e-9
+
+
+def test_fairness_of_known_scores(spark):
+    rows = [(1.0, 0.9, "a"), (0.0, 0.1, "a"), (1.0, 0.5, "a"), (0.0, 0.5, "a"), (0.0, 0.95, "a"), (1.0, 0.4, None), (1.0, 0.2, None)]
+    scores = spark.createDataFrame(rows, "label double, risk_score double, race string")
+    for bands in (1, 3, 4096):
+        got = {r.value: r for r in risk.model_fairness(scores, ["race"], bands).collect()}
+        assert (got["a"].stays, got["a"].readmissions_30d) == (5, 2)
+        assert got["a"].auc == pytest.approx(3.5 / 6)  # 0.9 beats two of three; 0.5 beats one and ties with one
+        assert got["a"].mean_risk_score == pytest.approx(0.59) and got["a"].calibration_gap == pytest.approx(0.19)
+        assert got[None].auc is None and got[None].calibration_gap == pytest.approx(-0.7)

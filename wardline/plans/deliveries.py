@@ -257,6 +257,31 @@ def encounter_version_changes_job(spark, folder):
     return encounter_version_changes(extract(spark, folder), deliveries_table(spark, folder))
 
 
+def encounter_history(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every stay as dated versions: what was known from ``valid_from`` until ``valid_to``.
+
+    A version is what arrived at one moment; one that repeats the version before it
+    is left out.  Repeated rows merge before they are shuffled.  The result does not
+    depend on the order in which deliveries are read.
+    """
+    arrived = raw.where(F.col("encounter_id").isNotNull()).join(deliveries.select("delivery_id", "received_at"), "delivery_id")
+    content = [c for c in ATTRIBUTE_NAMES if c != "encounter_id"]
+    versions = (arrived.groupBy("encounter_id", F.col("received_at").alias("valid_from"))
+                .agg(F.max(F.struct("delivery_id", *content)).alias("v"))
+                .select("encounter_id", "valid_from", "v.delivery_id", F.struct(*[F.col(f"v.{c}") for c in content]).alias("content")))
+    order = Window.partitionBy("encounter_id").orderBy("valid_from")
+    changed = versions.withColumn("before", F.lag("content").over(order)).where(~F.col("content").eqNullSafe(F.col("before")))
+    dated = changed.withColumn("valid_to", F.lead("valid_from").over(order))
+    return dated.select("encounter_id", "delivery_id", "content.*", "valid_from", "valid_to").select(
+        *EXTRACT_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def snapshot_encounter_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history of all stays of ``folder``; without new deliveries the same rows are stored again."""
+    history = encounter_history(extract(spark, folder), deliveries_table(spark, folder))
+    return Warehouse(spark, database=f"raw/{source_key(folder)}").replace(history, "encounter_history")
+
+
 def duplicate_encounter_report(raw: DataFrame) -> DataFrame:
     """Ids on more than one row, classified as exact repeats or differing versions."""
     row = F.struct(*[F.col(c) for c in EXTRACT_COLUMNS])
@@ -374,3 +399,13 @@ c as (select encounter_id, from_delivery_id, delivery_id as to_delivery_id, list
       ], lambda z: z is not null) as changed_columns from o where k > 1)
 select * from c where len(changed_columns) > 0
 """
+
+_CONTENT = ", ".join(ATTRIBUTE_NAMES)
+SNAPSHOT_ENCOUNTER_HISTORY_SQL = f"""
+with v as (select e.*, d.received_at as valid_from from encounter_extract e join extract_deliveries d using (delivery_id)
+           where e.encounter_id is not null
+           qualify row_number() over (partition by encounter_id, received_at order by delivery_id desc, {_ROW_DESC}) = 1),
+c as (select * from v qualify row({_CONTENT}) is distinct from lag(row({_CONTENT})) over (partition by encounter_id order by valid_from)),
+n as (select *, lead(valid_from) over (partition by encounter_id order by valid_from) as valid_to from c)
+select {', '.join(EXTRACT_COLUMNS)}, valid_from, valid_to, valid_to is null as is_current from n
+"""
