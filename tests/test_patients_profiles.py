@@ -48,7 +48,6 @@ def test_column_profile_missing_exact_distinct_close(spark, odd):
 
 
 def test_stay_quantiles_within_rank_error(spark, odd):
-    from pyspark.sql import functions as F
     fct = fact_from_folder(spark, odd)
     got = {r[0]: (r[1], r[2]) for r in pr.approx_length_of_stay_quantiles(fct).collect()}
     values = {}
@@ -63,4 +62,4 @@ def test_stay_quantiles_within_rank_error(spark, odd):
             lo = sum(1 for x in vs if x < v) + 1
             hi = sum(1 for x in vs if x <= v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (cat, q, v)
-    assert fct.where(F.col("length_of_stay_days").isNull()).count() >= 0
+    assert values.keys() == {category for category, (median, _) in got.items() if median is not None}
