@@ -6,13 +6,15 @@ import csv
 import io
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.oracle import assert_same, duck
 from wardline.functions.nulls import NULL_TOKENS
 from wardline.plans import loads, lookups as lk
-from wardline.sources.csv_lines import parse_csv_lines
+from wardline.sources.csv_lines import load_encounter_files, parse_csv_lines
 from wardline.sources.schema import ENCOUNTER_ATTRIBUTES
-from wardline.sources.sectioned import split_sectioned_lines
+from wardline.sources.sectioned import read_lookup_files, split_sectioned_lines
+from wardline.sources.tables import Warehouse
 
 CASES = [
     ("load_id_mappings", lk.load_id_mappings_job, lk.LOAD_ID_MAPPINGS_SQL),
@@ -110,8 +112,35 @@ def test_csv_quoting_rules(spark):
 
 def test_load_encounter_csv_rerun_is_identical(spark, odd):
     first = sorted(map(tuple, loads.load_encounter_csv_job(spark, odd).collect()))
-    from wardline.sources.tables import Warehouse
     table1 = sorted(map(str, Warehouse(spark, database="raw").table("raw_encounters").collect()))
     second = sorted(map(tuple, loads.load_encounter_csv_job(spark, odd).collect()))
     table2 = sorted(map(str, Warehouse(spark, database="raw").table("raw_encounters").collect()))
     assert first == second and table1 == table2 and len(table1) > 0
+
+
+def test_files_load_like_their_lines(spark, odd, tmp_path):
+    # A small block size makes Spark read the made-up file in several tasks.
+    header = "encounter_id,medical_specialty,race"
+    body = [f'{k},"Surgery, {k}",{"?" if k % 3 else "Asian"}\r' for k in range(2000)]
+    (tmp_path / "a.csv").write_text("\n".join([header, *body[:1000], header, "", *body[1000:]]), newline="")
+    (tmp_path / "b.csv").write_text("race,encounter_id\nAsian,5\n")
+    warehouse = Warehouse(spark, root=str(tmp_path / "warehouse"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        profile = load_encounter_files(spark, [str(tmp_path / "*.csv")], warehouse).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.rows, r.columns, r.missing_cells) for r in profile) == [(1, 2, 0), (2000, 3, 1333)]
+    loaded = warehouse.table("raw_encounters").select("encounter_id", "medical_specialty", "race").collect()
+    assert sorted(map(tuple, loaded), key=str) == sorted(
+        [(k, f"Surgery, {k}", None if k % 3 else "Asian") for k in range(2000)] + [(5, None, "Asian")], key=str)
+
+
+def test_missing_extract_fails_and_missing_lookup_is_skipped(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        load_encounter_files(spark, [str(tmp_path / "none.csv")], Warehouse(spark, root=str(tmp_path / "warehouse")))
+    (tmp_path / "ids.csv").write_text("admission_type_id,description\n1,Emergency\n")
+    lines = read_lookup_files(spark, [str(tmp_path / "none.csv"), str(tmp_path / "ids.csv")])
+    assert [(r.section, r.id, r.description) for r in split_sectioned_lines(lines).collect()] == [("admission_type", 1, "Emergency")]
+    assert read_lookup_files(spark, [str(tmp_path / "none.csv")]).count() == 0

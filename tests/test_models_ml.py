@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.plans import clusters, risk
+from wardline.plans import clusters, model_selection, risk
 from wardline.plans.marts import dim_patient, fact_from_folder
 from wardline.sources.tables import Warehouse
 
@@ -95,3 +95,22 @@ def test_fairness_of_known_scores(spark):
         assert got["a"].auc == pytest.approx(3.5 / 6)  # 0.9 beats two of three; 0.5 beats one and ties with one
         assert got["a"].mean_risk_score == pytest.approx(0.59) and got["a"].calibration_gap == pytest.approx(0.19)
         assert got[None].auc is None and got[None].calibration_gap == pytest.approx(-0.7)
+
+
+def test_stored_model_is_used_again(spark, small, monkeypatch):
+    fct = fact_from_folder(spark, small)
+    first = risk.stored_model(spark, small, fct, retrain=True)
+    monkeypatch.setattr(risk, "train", None)  # training again would fail
+    assert risk.stored_model(spark, small, fct).stages[-1].coefficients == first.stages[-1].coefficients
+
+
+def test_model_selection_keeps_the_better_candidate(spark, small, scratch):
+    warehouse = Warehouse(spark, root=f"{scratch}/selection")
+    fct = fact_from_folder(spark, small)
+    rows = model_selection.select_model(fct, warehouse).collect()
+    assert {(r.candidate, r.fold) for r in rows} == {(c, k) for c in ("linear", "boosted_trees") for k in range(5)}
+    assert sum(r.stays for r in rows) == 2 * fct.count()
+    mean = {c: sum(r.auc for r in rows if r.candidate == c) / 5 for c in ("linear", "boosted_trees")}
+    assert {r.candidate for r in rows if r.selected} == {max(mean, key=mean.get)}
+    assert max(mean.values()) >= 0.55
+    assert warehouse.model("readmission_selected").transform(risk.prepare(fct)).count() == fct.count()

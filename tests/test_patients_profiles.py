@@ -7,6 +7,7 @@ import math
 import pytest
 
 from tests.oracle import assert_same, duck, rows_of_sql
+from wardline.operators.sequence import block_bounds, in_blocks
 from wardline.plans import patients as p
 from wardline.plans import profiles as pr
 from wardline.plans.marts import fact_from_folder
@@ -63,3 +64,9 @@ def test_stay_quantiles_within_rank_error(spark, odd):
             hi = sum(1 for x in vs if x <= v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (cat, q, v)
     assert values.keys() == {category for category, (median, _) in got.items() if median is not None}
+
+
+def test_one_outlier_id_leaves_blocks_even(spark):
+    stays = spark.range(10_000).selectExpr("0L as patient_id", "id as encounter_id").union(spark.createDataFrame([(1, 2**60)], "patient_id long, encounter_id long"))
+    blocks = in_blocks(stays, "encounter_id", block_bounds(stays, "encounter_id", 100)).groupBy("_block").count()
+    assert blocks.count() >= 90 and blocks.agg({"count": "max"}).first()[0] <= 250

@@ -47,7 +47,7 @@ def refuse_malformed_codes(diagnoses: DataFrame) -> None:
 
 
 def build_all_models(raw: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish the five views and store the three marts; return every model by name."""
+    """Publish the five views, store the three marts and register them in the catalog; return every model by name."""
     stg = publish_view(stg_encounters(raw), "stg_encounters")
     diagnoses = publish_view(stg_diagnoses(stg), "stg_diagnoses")
     medications = publish_view(stg_medications(raw), "stg_medications")
@@ -57,6 +57,8 @@ def build_all_models(raw: DataFrame, warehouse: Warehouse) -> dict[str, DataFram
     fct = warehouse.replace(fct_encounter(stg), "fct_encounter")
     patients = warehouse.replace(dim_patient(fct), "dim_patient")
     categories = warehouse.replace(dim_diagnosis_category(fct), "dim_diagnosis_category")
+    for name in ("fct_encounter", "dim_patient", "dim_diagnosis_category"):
+        warehouse.register(name)
     return {"stg_encounters": stg, "stg_diagnoses": diagnoses, "stg_medications": medications,
             "int_age_numeric": ages, "int_icd9_grouped": grouped, "fct_encounter": fct,
             "dim_patient": patients, "dim_diagnosis_category": categories}

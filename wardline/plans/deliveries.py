@@ -20,7 +20,7 @@ from wardline.operators.rates import readmission_rates, with_rate
 from wardline.plans import sqltext as _q
 from wardline.plans.marts import FCT_ENCOUNTER_SQL, fct_encounter
 from wardline.plans.staging import extract, stg_encounters
-from wardline.sources.schema import ATTRIBUTE_NAMES, EXTRACT_COLUMNS
+from wardline.sources.schema import ATTRIBUTE_NAMES, ENCOUNTER_ATTRIBUTES, EXTRACT_COLUMNS
 from wardline.sources.tables import Warehouse, read_table, source_key
 
 CURRENT_TABLE = "encounter_current"
@@ -58,10 +58,10 @@ def latest_versions(rows: DataFrame) -> DataFrame:
             .select(*[F.col(f"v.{c}").alias(c) for c in EXTRACT_COLUMNS], F.col("v.received_at")))
 
 
-def stay_history(rows: DataFrame) -> DataFrame:
-    """Per ``encounter_id``: the latest version (``latest.*``) and the first delivery (``first.*``)."""
+def stay_history(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Per ``encounter_id``: ``columns`` of the latest version (``latest.*``) and the first delivery (``first.*``)."""
     return rows.groupBy("encounter_id").agg(
-        F.max(_version(*EXTRACT_COLUMNS, "received_at")).alias("latest"),
+        F.max(_version(*columns)).alias("latest"),
         F.min(_version("readmitted", "site_code", "period_start")).alias("first"))
 
 
@@ -99,13 +99,25 @@ def fct_encounter_current_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per-site and per-period analyses
 
-def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return stay_history(delivered_rows(extract(spark, folder), deliveries_table(spark, folder)))
+# Columns of the latest version that each analysis uses; only these are shuffled.
+SITE_COLUMNS = ("patient_nbr", "readmitted")
+TREND_COLUMNS = ("diag_1", "readmitted")
+REVISION_COLUMNS = ("readmitted",)
+
+
+def _history(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
+    return stay_history(delivered_rows(extract(spark, folder), deliveries_table(spark, folder)), columns)
 
 
 def fact_with_first_delivery(history: DataFrame) -> DataFrame:
-    """Current-version fact rows plus ``site_code`` and ``period_start`` of each stay's first delivery."""
-    base = history.select(*[F.col(f"latest.{c}").alias(c) for c in EXTRACT_COLUMNS],
+    """Current-version fact rows plus ``site_code`` and ``period_start`` of each stay's first delivery.
+
+    Source columns that ``history`` does not carry are NULL.
+    """
+    carried = history.schema["latest"].dataType.names
+    base = history.select("encounter_id",
+                          *[(F.col(f"latest.{c}") if c in carried else F.lit(None).cast(t)).alias(c)
+                            for c, t in ENCOUNTER_ATTRIBUTES if c != "encounter_id"],
                           F.col("first.site_code").alias("site_code"),
                           F.col("first.period_start").alias("period_start"))
     carry = ("site_code", "period_start")
@@ -122,7 +134,7 @@ def site_readmission_rates(history: DataFrame) -> DataFrame:
 
 
 def site_readmission_rates_job(spark, folder):
-    return site_readmission_rates(_history(spark, folder))
+    return site_readmission_rates(_history(spark, folder, SITE_COLUMNS))
 
 
 def readmission_trend_by_year(history: DataFrame) -> DataFrame:
@@ -132,7 +144,7 @@ def readmission_trend_by_year(history: DataFrame) -> DataFrame:
 
 
 def readmission_trend_by_year_job(spark, folder):
-    return readmission_trend_by_year(_history(spark, folder))
+    return readmission_trend_by_year(_history(spark, folder, TREND_COLUMNS))
 
 
 def outcome_revisions_by_site(history: DataFrame) -> DataFrame:
@@ -146,7 +158,7 @@ def outcome_revisions_by_site(history: DataFrame) -> DataFrame:
 
 
 def outcome_revisions_by_site_job(spark, folder):
-    return outcome_revisions_by_site(_history(spark, folder))
+    return outcome_revisions_by_site(_history(spark, folder, REVISION_COLUMNS))
 
 
 # ---------------------------------------------------------------- reconciliation and triage
@@ -188,12 +200,11 @@ VALID_OUTCOMES = ("<30", ">30", "NO")
 def triage(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Every extract row with ``reasons`` it breaks the source rules (in rule order) and ``quarantined``.
 
-    Repeated ids are found by counting ids in an aggregation and joining the
-    counts back, which adaptive execution can split when one id is hot.
+    Only the ids that repeat, a far smaller side than the rows, are joined back to them.
     """
-    counts = (raw.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id")
-              .agg(F.count(F.lit(1)).alias("_id_rows")))
-    rows = raw.join(counts, "encounter_id", "left")
+    repeated = (raw.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id")
+                .agg(F.count(F.lit(1)).alias("_id_rows")).where(F.col("_id_rows") > 1))
+    rows = raw.join(repeated, "encounter_id", "left")
     readmitted = null_if_token(F.col("readmitted"), tokens)
     gender = null_if_token(F.col("gender"), tokens)
     age = null_if_token(F.col("age"), tokens)
@@ -201,7 +212,7 @@ def triage(raw: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
         ("null_encounter_id", F.col("encounter_id").isNull()),
         ("null_patient", F.col("patient_nbr").isNull()),
         ("bad_readmitted", readmitted.isNull() | ~readmitted.isin(*VALID_OUTCOMES)),
-        ("duplicate_encounter_id", F.coalesce(F.col("_id_rows") > 1, F.lit(False))),
+        ("duplicate_encounter_id", F.col("_id_rows").isNotNull()),
         ("bad_gender", gender.isNotNull() & ~gender.isin(*VALID_GENDERS)),
         ("bad_age", age.isNotNull() & ~age.isin(*[b[0] for b in AGE_BRACKETS])),
     ]
@@ -238,8 +249,11 @@ def clean_rows(warehouse: Warehouse, name: str = "encounter_triage") -> DataFram
 # ---------------------------------------------------------------- versions and duplicates
 
 def encounter_version_changes(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Attributes changed between consecutive distinct versions of each stay, in delivery order."""
-    versions = delivered_rows(raw.dropDuplicates(list(EXTRACT_COLUMNS)), deliveries)
+    """Attributes changed between consecutive distinct versions of each stay, in delivery order.
+
+    Rows are spread by stay once; dropping repeats and comparing versions both keep that spread.
+    """
+    versions = delivered_rows(raw, deliveries).repartition("encounter_id").dropDuplicates(list(EXTRACT_COLUMNS))
     order = Window.partitionBy("encounter_id").orderBy("received_at", "delivery_id", *ATTRIBUTE_NAMES)
     prev = F.struct(*[F.col(c) for c in ATTRIBUTE_NAMES])
     with_prev = versions.select("encounter_id", "delivery_id", prev.alias("cur"),
@@ -283,11 +297,15 @@ def snapshot_encounter_history_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def duplicate_encounter_report(raw: DataFrame) -> DataFrame:
-    """Ids on more than one row, classified as exact repeats or differing versions."""
-    row = F.struct(*[F.col(c) for c in EXTRACT_COLUMNS])
-    agg = raw.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(row).alias("distinct_versions"),
+    """Ids on more than one row, classified as exact repeats or differing versions.
+
+    Rows are spread by id once; counting equal rows, then versions, keeps that spread.
+    """
+    versions = (raw.where(F.col("encounter_id").isNotNull()).repartition("encounter_id")
+                .groupBy(*EXTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
+    agg = versions.groupBy("encounter_id").agg(
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_versions"),
         F.countDistinct("delivery_id").alias("deliveries"))
     return (agg.where(F.col("rows") > 1)
             .withColumn("kind", F.when(F.col("distinct_versions") == 1, F.lit("exact_repeat"))
@@ -317,15 +335,19 @@ FCT_ENCOUNTER_CURRENT_SQL = FCT_ENCOUNTER_SQL.replace(
     "from encounter_extract\nwhere encounter_id is not null",
     f"from ({MERGE_EXTRACT_DELIVERIES_SQL}) m\nwhere encounter_id is not null")
 
-_HISTORY_SQL = f"""
-latest as ({MERGE_EXTRACT_DELIVERIES_SQL}),
+_FIRST_SQL = f"""
 first as (select encounter_id, site_code, period_start, readmitted from ({_DELIVERED_SQL}) r
           qualify row_number() over (partition by encounter_id
-                                     order by received_at, delivery_id, readmitted asc nulls first) = 1),
-fct as ({FCT_ENCOUNTER_CURRENT_SQL})"""
+                                     order by received_at, delivery_id, readmitted asc nulls first) = 1)"""
+
+
+def _latest_by(sql: str, columns: tuple[str, ...]) -> str:
+    """The same SQL with differing rows of one delivery ordered by ``columns`` only."""
+    return sql.replace(_ROW_DESC, ", ".join(f"{c} desc nulls last" for c in columns))
+
 
 SITE_READMISSION_RATES_SQL = f"""
-with {_HISTORY_SQL}
+with {_FIRST_SQL}, fct as ({_latest_by(FCT_ENCOUNTER_CURRENT_SQL, SITE_COLUMNS)})
 select first.site_code, count(distinct fct.patient_id) as patients, count(*) as encounters,
   cast(sum(readmitted_30d_flag) as bigint) as readmissions_30d,
   {_q.rate('sum(readmitted_30d_flag)', 'count(*)')} as readmission_rate_30d_pct
@@ -333,7 +355,7 @@ from fct join first using (encounter_id) group by 1
 """
 
 READMISSION_TREND_BY_YEAR_SQL = f"""
-with {_HISTORY_SQL}
+with {_FIRST_SQL}, fct as ({_latest_by(FCT_ENCOUNTER_CURRENT_SQL, TREND_COLUMNS)})
 select cast(year(first.period_start) as integer) as period_year, primary_diagnosis_category, count(*) as encounters,
   cast(sum(readmitted_30d_flag) as bigint) as readmissions_30d,
   {_q.rate('sum(readmitted_30d_flag)', 'count(*)')} as readmission_rate_30d_pct
@@ -341,7 +363,7 @@ from fct join first using (encounter_id) group by 1, 2
 """
 
 OUTCOME_REVISIONS_BY_SITE_SQL = f"""
-with {_HISTORY_SQL}
+with {_FIRST_SQL}, latest as ({_latest_by(MERGE_EXTRACT_DELIVERIES_SQL, REVISION_COLUMNS)})
 select first.site_code, count(*) as stays,
   count(*) filter (where first.readmitted is distinct from latest.readmitted) as revised,
   count(*) filter (where first.readmitted is distinct from latest.readmitted and latest.readmitted = '<30') as to_30d

@@ -50,6 +50,17 @@ def verify_loads(raw: DataFrame, mapping_rows: DataFrame) -> DataFrame:
     return raw_count.unionByName(lookups)
 
 
+def check_stored_loads(expected: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Compare the ``expected`` rows of each table with what is stored: NULL stored rows mean no complete table.
+
+    ``expected`` is the result of ``verify_loads``, which has at most four rows.
+    """
+    stored = [(r.table_name, r.rows, warehouse.table(r.table_name).count() if warehouse.exists(r.table_name) else None)
+              for r in expected.collect()]
+    found = warehouse.spark.createDataFrame(stored, "table_name string, rows long, stored_rows long")
+    return found.withColumn("matches", F.col("rows").eqNullSafe(F.col("stored_rows")))
+
+
 def verify_loads_job(spark: SparkSession, folder: str) -> DataFrame:
     return verify_loads(extract(spark, folder), split_sectioned_lines(mapping_lines(spark, folder)))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.sequence import DEFAULT_TARGET_BLOCKS, block_width, previous_events
+from wardline.operators.sequence import DEFAULT_TARGET_BLOCKS, block_bounds, previous_events
 from wardline.plans.marts import FCT_ENCOUNTER_SQL, fact_from_folder
 
 
@@ -19,8 +19,8 @@ def patient_encounter_sequence(fct: DataFrame, target_blocks: int = DEFAULT_TARG
     rows = fct.where(F.col("patient_id").isNotNull()).select("patient_id", "encounter_id", "readmitted_30d_flag")
     events = rows.groupBy("patient_id", "encounter_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("readmitted_30d_flag").alias("r"))
-    width = block_width(events, "encounter_id", target_blocks)
-    seq = previous_events(events, "patient_id", "encounter_id", "n", "r", width)
+    bounds = block_bounds(events, "encounter_id", target_blocks)
+    seq = previous_events(events, "patient_id", "encounter_id", "n", "r", bounds)
     return rows.join(seq, ["patient_id", "encounter_id"]).select(
         "encounter_id", "patient_id",
         F.col("prior_weight").alias("prior_encounters"),

@@ -10,9 +10,11 @@ small code tables, so each file is ordered within one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.session import path_exists
+
 # Header line that opens each section, and the section it names.
 SECTION_HEADERS = {
     "admission_type_id,description": "admission_type",
@@ -25,6 +27,21 @@ SECTIONS = tuple(SECTION_HEADERS.values())
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
+def read_lookup_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines of those lookup files that exist, as ``(file_name, line_no, line)``.
+
+    Lookup files are small code lists, so each is read whole to number its lines.
+    A missing file is skipped: codes are then reported without a description.
+    """
+    found = [path for path in paths if path_exists(spark, path)]
+    if not found:
+        return spark.createDataFrame([], "file_name string, line_no long, line string")
+    files = spark.read.text(found, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)
+    return files.select("file_name", F.posexplode(lines).alias("place", "line")).select(
+        "file_name", (F.col("place") + 1).cast("long").alias("line_no"), "line")
+
+
 def split_sectioned_lines(lines: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
     """Assign each data line of ``(file_name, line_no, line)`` to its section.
 

@@ -12,6 +12,7 @@ import re
 import time
 from uuid import uuid4
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.session import join_path, warehouse_dir
@@ -53,13 +54,25 @@ class Warehouse:
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Store ``df`` as the new version of table ``name`` and return that version."""
-        version = join_path(self.path(name), f"version-{time.time_ns():020d}-{uuid4().hex[:8]}")
+        version = self._new_version(name)
         writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(version)
         return self._publish(version, name)
 
+    def replace_model(self, model: PipelineModel, name: str) -> None:
+        """Store a fitted pipeline as the new version of model ``name``."""
+        version = self._new_version(name)
+        model.save(version)
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(join_path(version, "_SUCCESS"))
+        done.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(done).close()
+
+    def model(self, name: str) -> PipelineModel | None:
+        """The newest complete version of model ``name``, if there is one."""
+        version = self._newest(name)
+        return PipelineModel.load(version) if version else None
+
     def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
         """Store one micro-batch in its own folder of a table that grows; a replay writes the same folder."""
         df.write.mode("overwrite").parquet(join_path(self.path(name), f"batch={batch_id}"))
@@ -75,6 +88,20 @@ class Warehouse:
             raise LookupError(f"no complete version of table {name} under {self.path(name)}")
         return self._publish(version, name)
 
+    def register(self, name: str) -> None:
+        """Let SQL read the newest version as ``<database>.<name>``, in every session that shares the catalog."""
+        table, version = f"{self.database}.{name}", self._newest(name)
+        schema = self.table(name).schema
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        if self.spark.catalog.tableExists(table) and self.spark.table(table).schema != schema:
+            self.spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{version}'")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        self.spark.catalog.refreshTable(table)
+
+    def _new_version(self, name: str) -> str:
+        return join_path(self.path(name), f"version-{time.time_ns():020d}-{uuid4().hex[:8]}")
+
     def _newest(self, name: str) -> str | None:
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
         files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())

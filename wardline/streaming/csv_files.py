@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.session import join_path
-from wardline.sources.csv_lines import parse_csv_lines
+from wardline.sources.csv_lines import parse_csv_files, text_blocks
 from wardline.streaming.extract_streams import StreamPlaces, run
 
 RAW_TABLE = "raw_encounters"
@@ -29,22 +29,14 @@ def _without_scheme(path: str) -> str:
 
 
 def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of ``(file_name, value)``: one row per landed file, named relative to ``landing``."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    """Stream of ``(file_name, block_start, line)``; files are named relative to ``landing``."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing)
+    lines = text_blocks(reader.load(landing))
     root = _without_scheme(landing).rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    name = F.substring(path, F.instr(path, F.lit(root)) + F.lit(len(root)), 1 << 30)
-    return files.select(name.alias("file_name"), "value")
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """Split whole files into ``(file_name, line_no, line)``; a trailing newline ends the last line."""
-    return files.select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    path = F.col("file_name")
+    return lines.withColumn("file_name", F.substring(path, F.instr(path, F.lit(root)) + F.lit(len(root)), 1 << 30))
 
 
 def ingest_csv_stream(spark: SparkSession, landing: str, places: StreamPlaces,
@@ -53,7 +45,7 @@ def ingest_csv_stream(spark: SparkSession, landing: str, places: StreamPlaces,
     files = landed_files(spark, landing, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows, profile = parse_csv_lines(file_lines(batch))
+        rows, profile = parse_csv_files(batch)
         places.warehouse.write_batch(rows, RAW_TABLE, batch_id)
         places.warehouse.write_batch(profile, PROFILE_TABLE, batch_id)
 
