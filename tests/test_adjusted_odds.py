@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wardline.operators.effects import count_cells, fit_effects
 from wardline.plans import adjusted_odds as a
+from wardline.plans import deliveries as d
+from wardline.plans.staging import extract
 
 
 def test_slope_is_zero_at_the_fit(spark):
@@ -41,6 +43,13 @@ def test_driver_ratios(spark, small):
         assert math.prod(r.odds_ratio for r in rows if r.factor == factor) == pytest.approx(1)
 
 
+def test_stays_are_the_current_versions(spark, odd):
+    columns = ["encounter_id", a.FLAG, *sorted({*a.PATIENT_MIX, *a.DRIVERS})]
+    merged = d.current_fact(d.latest_versions(d.delivered_rows(extract(spark, odd), d.deliveries_table(spark, odd)))).select(columns)
+    found = a._current_stays(spark, odd).select(columns)
+    assert found.count() and found.exceptAll(merged).count() == merged.exceptAll(found).count() == 0
+
+
 def test_without_two_outcomes_there_are_no_ratios(spark, small):
     stays = a._current_stays(spark, small).withColumn(a.FLAG, F.lit(0)).limit(50)
     assert all(r.excess_ratio is None and r.encounters for r in a.hospital_excess_readmission_ratio(stays).collect())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardline.operators.effects import Effects, count_cells, fit_effects
 from wardline.plans.deliveries import delivered_rows, deliveries_table, fact_with_first_delivery, stay_history
 from wardline.plans.staging import extract
+from wardline.sources.schema import EXTRACT_COLUMNS
 
 FLAG = "readmitted_30d_flag"
 PATIENT_MIX = ("age_group", "primary_diagnosis_category", "high_utilizer_flag", "long_stay_flag", "complex_case_flag")
@@ -75,7 +76,8 @@ def readmission_risk_drivers(fact: DataFrame) -> DataFrame:
 
 
 def _current_stays(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_with_first_delivery(stay_history(delivered_rows(extract(spark, folder), deliveries_table(spark, folder))))
+    # One delivery can hold differing rows of a stay.  Only all columns together pick the same one as the stored current state.
+    return fact_with_first_delivery(stay_history(delivered_rows(extract(spark, folder), deliveries_table(spark, folder)), EXTRACT_COLUMNS))
 
 
 def hospital_excess_readmission_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
