@@ -22,10 +22,13 @@ from wardline.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; documents without one (no text, no letter) go."""
-    found = identify_languages(docs, learn_languages(docs), docs.columns)
-    known = found.filter("lang_pred != 'und'")
-    return known.withColumn("lang", F.col("lang_pred")).select(*(f"`{c}`" for c in docs.columns))
+    """Set ``lang`` to the language of the text; documents without text or letters go.
+
+    Where no document has a ``lang`` to learn from, it stays as it is.
+    """
+    found = identify_languages(docs, learn_languages(docs), docs.columns).filter(F.col("text").rlike(r"\p{L}"))
+    lang = F.when(F.col("lang_pred") != "und", F.col("lang_pred")).otherwise(F.col("lang"))
+    return found.withColumn("lang", lang).select(*(f"`{c}`" for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
