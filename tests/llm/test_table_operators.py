@@ -92,6 +92,16 @@ def test_replies_to_a_common_greeting_stay_in_their_conversation(spark):
     assert {(r.message_id, r.conversation_id, r.position) for r in found} == {(10 * k + turn, 10 * k, turn) for k in range(40) for turn in range(3)}
 
 
+def test_replies_that_quote_parts_or_several_messages(spark):
+    """The chat turns are made up for the test."""
+    rows = [
+        (1, "The pump leaks.\nIt is old.\n\nShall we order a new one?\n\nRegards"), (2, "Ask Kim first.\n\nRegards"),
+        (3, "Yes.\n> Shall we order\n> a new one?"), (4, "Since when?\n> The pump leaks."), (5, "Both are right.\n> Since when?\n> Ask Kim first."),
+        (6, "Who is this?\n> A lost message\n>\n> Regards")]
+    found = rebuild_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.answers for r in found} == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: None}
+
+
 def test_quality_on_unlabelled_texts(spark):
     """Insults stand for a bad text; all texts are made up for the test."""
     rng = np.random.default_rng(3)
