@@ -14,7 +14,8 @@ links connect.
    counting bits, and pairs that come near the threshold are confirmed on their full sets.
 4. Where a bucket still holds more than one class, its members outside the class
    of that first one are a query set: each is compared with all members of other
-   classes, in blocks of bounded size, in the same way.  One link to a class is
+   classes in the same way.  Both sides are cut into blocks of bounded size, and every
+   two blocks meet in a task.  One link to a class is
    enough.  So no link is lost, and no table of pairs within a bucket is made.
 
 At similarity 0.8, two documents miss each other in all 25 bands once in 20,000 pairs.
@@ -36,7 +37,8 @@ from wardline.sources.tables import read_table
 
 FUNCTIONS, BANDS, BAND_ROWS, BITS = 128, 25, 5, 2
 _PARTS = FUNCTIONS * BITS // 64
-BLOCK_MEMBERS, TASK_MEMBERS = 256, 4_000
+# A block holds so many shingles at most, save for one long text; each row counts as ROW_SHINGLES more.
+ROW_SHINGLES, BLOCK_SHINGLES, TASK_SHINGLES = 1 << 11, 1 << 19, 1 << 23
 _LANES = 0x5555555555555555  # the lower bit of each two-bit value
 _SEEDS = mix(np.arange(1, 2 * FUNCTIONS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _XOR = _SEEDS[:FUNCTIONS].astype(np.uint32)
@@ -176,6 +178,26 @@ def _search_blocks(percent: int):
     return run
 
 
+def _pair_blocks(placed: DataFrame) -> DataFrame:
+    """Cut the members and the asking rows of each bucket into blocks; ``block`` numbers the pairs of two.
+
+    ``placed`` has band, node, class, in_head and n_shingles.  Rows outside the head's
+    class ask.  ``task`` deals the pairs to tasks of bounded size.
+    """
+    weight = F.col("n_shingles") + ROW_SHINGLES
+    sums = placed.groupBy("band").agg(F.sum(weight).alias("all"), F.sum(F.when(~F.col("in_head"), weight)).alias("ask"))
+    sums = sums.withColumn("blocks", F.ceil(F.col("all") / BLOCK_SHINGLES)).withColumn("ask_blocks", F.ceil(F.col("ask") / BLOCK_SHINGLES)).checkpoint()
+    total = sums.agg(F.sum(F.col("all") * F.col("ask_blocks") + F.col("ask") * F.col("blocks"))).first()[0] or 0
+    rows = placed.join(sums, "band")
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("node"), count)
+    columns = ["band", "node", "class", "in_head", "blocks"]
+    members = rows.select(*columns, F.lit(False).alias("asks"), own("blocks").alias("at"), each("ask_blocks").alias("ask_at"))
+    asking = rows.filter("not in_head").select(*columns, F.lit(True).alias("asks"), each("blocks").alias("at"), own("ask_blocks").alias("ask_at"))
+    pairs = members.union(asking).withColumn("block", F.col("ask_at") * F.col("blocks") + F.col("at")).drop("blocks", "at", "ask_at")
+    return pairs.withColumn("task", F.pmod(F.xxhash64("band", "block"), F.lit(int(total) // TASK_SHINGLES + 1)))
+
+
 def _may_link(x: str, y: str, percent: int) -> Column:
     """Whether sizes allow the similarity and the packed bits estimate it within four standard errors."""
     differ = []
@@ -227,14 +249,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 4, percent: int = 80) -
     placed = members.join(of("node"), "node", "left").join(of("head"), "head", "left").select(
         "band", "node", F.coalesce("node_class", "node").alias("class"), F.coalesce("head_class", "head").alias("head_class"))
     open_bands = placed.filter("class != head_class").select("band").distinct()
-    placed = placed.join(open_bands, "band").checkpoint()
-    blocks = placed.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
-    placed = placed.join(blocks, "band").withColumn("in_head", F.col("class") == F.col("head_class"))
-    member = placed.select("band", "node", "class", "in_head", F.lit(False).alias("asks"), F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    asking = placed.filter("not in_head").select("band", "node", "class", "in_head", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    placed = placed.join(open_bands, "band").join(facts.select("node", "n_shingles"), "node").withColumn("in_head", F.col("class") == F.col("head_class")).checkpoint()
     profiles = facts.join(nodes.select("node", "bands"), "node").join(sets.toDF("node", "shingles"), "node")
-    tasks = placed.count() // TASK_MEMBERS + 1
-    compared = member.union(asking).join(profiles, "node").withColumn("task", F.pmod(F.xxhash64("band", "block"), F.lit(tasks)))
+    compared = _pair_blocks(placed).join(profiles, "node")
     further = compared.groupBy("task").applyInArrow(_search_blocks(percent), f"a {kind}, b {kind}").checkpoint()
     classes = connected_components(classes.toDF("a", "b").union(further))
 
