@@ -34,10 +34,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate class.
 
-    Rows that repeat a doc_id stay or go together; those without one stay.
+    Of rows that repeat both doc_id and text one stays.  Rows without a doc_id are
+    compared with each other only, by their whole text.
     """
     copies = near_duplicate_classes(docs, width=5, percent=80).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,3 +9,9 @@ def test_documents_stay_when_no_language_is_known(spark):
     rows = [(1, "A plain text.", None), (2, "Noch ein Text.", None), (3, "12 + 3", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(corpus_pipeline.identify_language(spark, docs, "").collect()) == rows[:2]
+
+
+def test_one_of_each_repeated_row_stays(spark):
+    rows = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "One two three four five six"), (None, "seven eight"), (None, "seven eight"), (None, "nine")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(kept) == 3 and {tuple(r) for r in kept} == {rows[0], rows[3], rows[5]}
