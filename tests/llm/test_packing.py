@@ -10,9 +10,10 @@ from tokenizers import Tokenizer
 
 from wardline.llm.packing import join_pieces, pack_documents, pack_documents_job
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+SAME = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")  # the same vocabulary for another library
 # Odd texts, made up for the test.
-TEXTS = ["one two  three", None, "", " ", " \n a\n  b \t c ", "it's 10,000 é 中文 ok", "x" * 500 + " y" * 900, "same text", "same text", "a <|endoftext|> b"]
+TEXTS = ["one two  three", None, "", " ", " \n a\n  b \t c ", "it's 10,000 é 中文 ok", "x" * 500 + " y" * 900, "ab" * 20_000, "same text", "same text", "a <|endoftext|> b"]
 
 
 @pytest.mark.parametrize("length", [7, 1024])
@@ -21,7 +22,7 @@ def test_pieces_hold_every_token_once(spark, length):
     docs = spark.createDataFrame(rows, "doc_id long, text string, part string").repartition(4)
     pieces = pack_documents(docs, PATH, length=length)
     found = pieces.collect()
-    tokenizer = Tokenizer.from_file(PATH)
+    tokenizer = Tokenizer.from_file(SAME)
     want = sorted((k if k is not None else -1, tokenizer.encode(text or "", add_special_tokens=False).ids + [0]) for k, text, _ in rows)
     got, open_texts = [], {}
     for p in sorted(found, key=lambda p: (p.sequence_id, p.offset)):

@@ -12,51 +12,33 @@ again, and what they read never moves.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wardline.llm.words import blocks
 from wardline.session import checkpoint_dir, join_path
 from wardline.sources.tables import read_table
 
-# A byte-level tokenizer never joins what stands on both sides of such a space, so the
-# ids of a text are those of its parts, and most parts are words seen before.
-_PART = re.compile(r" (?=\S)")
-_KNOWN_CHARACTERS = 8_000_000
+# How the vocabulary's texts are cut before pairs of bytes are merged.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """A function that gives the ids of texts as little-endian 32-bit numbers."""
-    tokenizer = Tokenizer.from_file(path)
-    known: dict[str, bytes] = {}
-    held = 0
-
-    def encode(texts: list[str]) -> list[bytes]:
-        nonlocal held
-        if held > _KNOWN_CHARACTERS:
-            known.clear()
-            held = 0
-        parted = []
-        for text in texts:
-            first, *rest = _PART.split(text)
-            parted.append([first, *(" " + x for x in rest)])
-        new = [x for x in {x for parts in parted for x in parts} if x not in known]
-        for part, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[part] = np.array(found.ids, "<u4").tobytes()
-            held += len(part)
-        return [b"".join([known[x] for x in parts]) for parts in parted]
-    return encode
+def _encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer whose ranks ``path`` lists; the id after the last rank marks the end of a text."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
 def _tokenize(path: str, end_id: int):
@@ -64,10 +46,11 @@ def _tokenize(path: str, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = _encoder(path), TaskContext.get().partitionId(), 0
+        encoding, part, before = _encoding(path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in blocks(batch, "text"):
-                ids = [x + end for x in encode(rows.column("text").fill_null("").to_pylist())]
+                texts = rows.column("text").fill_null("").to_pylist()
+                ids = [encoding.encode_to_numpy(x, allowed_special="all").astype("<u4").tobytes() + end for x in texts]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 ahead = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())
@@ -80,7 +63,7 @@ def _tokenize(path: str, end_id: int):
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0) -> DataFrame:
     """Cut the tokens of all rows of ``docs`` (doc_id, text) into sequences of ``length``.
 
-    ``tokenizer`` is the path of a byte-level tokenizer's file, which executors read too.
+    ``tokenizer`` is the path of a byte-level tokenizer's ranks, which executors read too.
     ``end_id`` follows each document.  Returns one row for each piece of a document that
     lies in one sequence: doc_id, start (the document's tokens before it), size, ids
     (little-endian 32-bit numbers), doc_tokens, sequence_id from 0, and offset in that
@@ -122,8 +105,8 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
 def pack_documents_job(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 1,024 tokens, with a checksum of its ids.
 
-    Without a path, ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names is used.
+    Without a path, ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names is used.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer)
     return pieces.select("doc_id", "start", F.col("size").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
