@@ -341,13 +341,13 @@ first as (select encounter_id, site_code, period_start, readmitted from ({_DELIV
                                      order by received_at, delivery_id, readmitted asc nulls first) = 1)"""
 
 
-def _latest_by(sql: str, columns: tuple[str, ...]) -> str:
+def latest_by_sql(sql: str, columns: tuple[str, ...]) -> str:
     """The same SQL with differing rows of one delivery ordered by ``columns`` only."""
     return sql.replace(_ROW_DESC, ", ".join(f"{c} desc nulls last" for c in columns))
 
 
 SITE_READMISSION_RATES_SQL = f"""
-with {_FIRST_SQL}, fct as ({_latest_by(FCT_ENCOUNTER_CURRENT_SQL, SITE_COLUMNS)})
+with {_FIRST_SQL}, fct as ({latest_by_sql(FCT_ENCOUNTER_CURRENT_SQL, SITE_COLUMNS)})
 select first.site_code, count(distinct fct.patient_id) as patients, count(*) as encounters,
   cast(sum(readmitted_30d_flag) as bigint) as readmissions_30d,
   {_q.rate('sum(readmitted_30d_flag)', 'count(*)')} as readmission_rate_30d_pct
@@ -355,7 +355,7 @@ from fct join first using (encounter_id) group by 1
 """
 
 READMISSION_TREND_BY_YEAR_SQL = f"""
-with {_FIRST_SQL}, fct as ({_latest_by(FCT_ENCOUNTER_CURRENT_SQL, TREND_COLUMNS)})
+with {_FIRST_SQL}, fct as ({latest_by_sql(FCT_ENCOUNTER_CURRENT_SQL, TREND_COLUMNS)})
 select cast(year(first.period_start) as integer) as period_year, primary_diagnosis_category, count(*) as encounters,
   cast(sum(readmitted_30d_flag) as bigint) as readmissions_30d,
   {_q.rate('sum(readmitted_30d_flag)', 'count(*)')} as readmission_rate_30d_pct
@@ -363,7 +363,7 @@ from fct join first using (encounter_id) group by 1, 2
 """
 
 OUTCOME_REVISIONS_BY_SITE_SQL = f"""
-with {_FIRST_SQL}, latest as ({_latest_by(MERGE_EXTRACT_DELIVERIES_SQL, REVISION_COLUMNS)})
+with {_FIRST_SQL}, latest as ({latest_by_sql(MERGE_EXTRACT_DELIVERIES_SQL, REVISION_COLUMNS)})
 select first.site_code, count(*) as stays,
   count(*) filter (where first.readmitted is distinct from latest.readmitted) as revised,
   count(*) filter (where first.readmitted is distinct from latest.readmitted and latest.readmitted = '<30') as to_30d

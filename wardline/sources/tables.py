@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.session import join_path, warehouse_dir
+from wardline.session import join_path, path_exists, warehouse_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +34,17 @@ def source_key(source: str) -> str:
     return hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
 
 
+def register_table(spark: SparkSession, table: str, location: str) -> None:
+    """Let SQL read the Parquet folder ``location`` as ``table``, a ``database.name``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.partition('.')[0]}")
+    schema = spark.read.parquet(location).schema
+    if spark.catalog.tableExists(table) and spark.table(table).schema != schema:
+        spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
 class Warehouse:
     """Stored tables under ``<root>/<database>/<name>``, one folder for each version.
 
@@ -77,27 +88,32 @@ class Warehouse:
         """Store one micro-batch in its own folder of a table that grows; a replay writes the same folder."""
         df.write.mode("overwrite").parquet(join_path(self.path(name), f"batch={batch_id}"))
 
+    def batches(self, name: str) -> list[int]:
+        """Ids of the micro-batches stored by ``write_batch``."""
+        if not path_exists(self.spark, self.path(name)):
+            return []
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        found = found.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(found)
+        return sorted(int(x.getPath().getName().removeprefix("batch=")) for x in found if x.getPath().getName().startswith("batch="))
+
     def exists(self, name: str) -> bool:
         """True when a complete version of table ``name`` is stored."""
         return self._newest(name) is not None
 
     def table(self, name: str) -> DataFrame:
         """Read the newest complete version and publish it under ``<database>_<name>`` for SQL users."""
+        return self._publish(self.location(name), name)
+
+    def location(self, name: str) -> str:
+        """Folder of the newest complete version."""
         version = self._newest(name)
         if version is None:
             raise LookupError(f"no complete version of table {name} under {self.path(name)}")
-        return self._publish(version, name)
+        return version
 
     def register(self, name: str) -> None:
         """Let SQL read the newest version as ``<database>.<name>``, in every session that shares the catalog."""
-        table, version = f"{self.database}.{name}", self._newest(name)
-        schema = self.table(name).schema
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        if self.spark.catalog.tableExists(table) and self.spark.table(table).schema != schema:
-            self.spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{version}'")
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        self.spark.catalog.refreshTable(table)
+        register_table(self.spark, f"{self.database}.{name}", self.location(name))
 
     def _new_version(self, name: str) -> str:
         return join_path(self.path(name), f"version-{time.time_ns():020d}-{uuid4().hex[:8]}")
