@@ -81,7 +81,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     parts = parts.select("part", F.coalesce(F.sum("total").over(ahead), F.lit(0)).alias("part_start"))
-    placed = tokens.join(parts, "part").withColumn("at", F.col("part_start") + F.col("ahead"))
+    placed = tokens.join(F.broadcast(parts), "part").withColumn("at", F.col("part_start") + F.col("ahead"))
 
     def piece(window):
         start = F.greatest(window * length - F.col("at"), F.lit(0))
