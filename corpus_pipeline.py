@@ -21,14 +21,23 @@ from wardline.session import checkpoint_dir, join_path
 from wardline.sources.tables import read_table
 
 
+_USED = ("doc_id", "text", "lang", "source")
+
+
+def _rename_extras(docs: DataFrame) -> DataFrame:
+    """Rename the columns that no stage uses, so that none is taken for a column that a stage adds."""
+    return docs.toDF(*(c if c in _USED else f"document_column_{k}" for k, c in enumerate(docs.columns)))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set ``lang`` to the language of the text; documents without text or letters go.
 
     Where no document has a ``lang`` to learn from, it stays as it is.
     """
-    found = identify_languages(docs, learn_languages(docs), docs.columns).filter(F.col("text").rlike(r"\p{L}"))
+    rows = _rename_extras(docs)
+    found = identify_languages(rows, learn_languages(rows), rows.columns).filter(F.col("text").rlike(r"\p{L}"))
     lang = F.when(F.col("lang_pred") != "und", F.col("lang_pred")).otherwise(F.col("lang"))
-    return found.withColumn("lang", lang).select(*(f"`{c}`" for c in docs.columns))
+    return found.withColumn("lang", lang).select(rows.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     compared with each other only, by their whole text.
     """
     copies = near_duplicate_classes(docs, width=5, percent=80).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    rows = _rename_extras(docs)
+    kept = rows.join(copies, "doc_id", "left_anti").select(rows.columns).dropDuplicates(["doc_id", "text"])
+    return kept.toDF(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +57,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> D
     quoting = find_quoted_items(docs, read_table(spark, folder, "benchmark")).filter(F.size("spans") > 0)
     quoting = quoting.select(F.col("doc_id").alias("quoting_id"), "text_key")
     same = F.col("doc_id").eqNullSafe(F.col("quoting_id")) & (F.xxhash64("text") == F.col("text_key"))
-    return docs.join(quoting, same, "left_anti")
+    return _rename_extras(docs).join(quoting, same, "left_anti").toDF(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,12 +68,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     readings = mix_documents(docs.select("doc_id", "source", count_words("text").alias("size")))
     readings = readings.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("readings").alias("readings")).filter("readings > 0")
-    mixed = docs.join(readings, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return mixed.select(*(docs[f"`{c}`"] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("readings").cast("int"))).alias("reading")).drop("reading")
+    rows = _rename_extras(docs)
+    mixed = rows.join(readings, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    mixed = mixed.withColumn("reading", F.explode(F.sequence(F.lit(1), F.col("readings").cast("int"))))
+    return mixed.select(rows.columns).toDF(*docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the shard of each document."""
+    """Add the shard of each document, in place of a column named shard if there is one."""
     return shard_documents(docs, shard_tree(BASE_SHARDS))
 
 
