@@ -36,9 +36,9 @@ def test_merge_is_order_independent_and_idempotent(spark, odd, scratch):
     cut = rows.agg(F.percentile_approx("received_at", 0.5)).first()[0]
     d.merge_into_current(wh, rows.where(F.col("received_at") > cut))
     d.merge_into_current(wh, rows.where(F.col("received_at") <= cut))
-    once = sorted(map(str, wh.table(d.CURRENT_TABLE).select("encounter_id", "delivery_id", "readmitted").collect()))
+    once = sorted(map(str, d.current_table(wh).select("encounter_id", "delivery_id", "readmitted").collect()))
     d.merge_into_current(wh, rows)
-    twice = sorted(map(str, wh.table(d.CURRENT_TABLE).select("encounter_id", "delivery_id", "readmitted").collect()))
+    twice = sorted(map(str, d.current_table(wh).select("encounter_id", "delivery_id", "readmitted").collect()))
     full = sorted(map(str, d.latest_versions(rows).select("encounter_id", "delivery_id", "readmitted").collect()))
     assert once == full and twice == full
 

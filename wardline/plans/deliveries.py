@@ -20,6 +20,7 @@ from wardline.operators.rates import readmission_rates, with_rate
 from wardline.plans import sqltext as _q
 from wardline.plans.marts import FCT_ENCOUNTER_SQL, fct_encounter
 from wardline.plans.staging import extract, stg_encounters
+from wardline.sources.parts import merge_parts, read_parts
 from wardline.sources.schema import ATTRIBUTE_NAMES, ENCOUNTER_ATTRIBUTES, EXTRACT_COLUMNS
 from wardline.sources.tables import Warehouse, read_table, source_key
 
@@ -70,13 +71,15 @@ def merge_into_current(warehouse: Warehouse, incoming: DataFrame, name: str = CU
 
     The stored versions and the incoming rows compete by the same ordering,
     so re-applying a delivery changes nothing and an older version never
-    replaces a newer one.  A merge that fails leaves the stored state as it was.
+    replaces a newer one.  Only the parts of the table that hold incoming stays are
+    written again, and a merge that fails leaves the stored state as it was.
     """
-    cols = list(EXTRACT_COLUMNS) + ["received_at"]
-    rows = incoming.select(*cols)
-    if warehouse.exists(name):
-        rows = warehouse.table(name).select(*cols).unionByName(rows)
-    return warehouse.replace(latest_versions(rows), name)
+    return merge_parts(warehouse, incoming.select(*EXTRACT_COLUMNS, "received_at"), name, "encounter_id", latest_versions)
+
+
+def current_table(warehouse: Warehouse, name: str = CURRENT_TABLE) -> DataFrame:
+    """The stored current-state table."""
+    return read_parts(warehouse, name)
 
 
 def merge_extract_deliveries_job(spark: SparkSession, folder: str) -> DataFrame:
