@@ -34,6 +34,17 @@ def source_key(source: str) -> str:
     return hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
 
 
+def files_version(df: DataFrame) -> str:
+    """Short name of the files that ``df`` reads, which changes when one is added, replaced or removed."""
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    found = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return source_key("\n".join(found))
+
+
 def register_table(spark: SparkSession, table: str, location: str) -> None:
     """Let SQL read the Parquet folder ``location`` as ``table``, a ``database.name``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.partition('.')[0]}")
