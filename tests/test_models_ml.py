@@ -114,3 +114,10 @@ def test_model_selection_keeps_the_better_candidate(spark, small, scratch):
     assert {r.candidate for r in rows if r.selected} == {max(mean, key=mean.get)}
     assert max(mean.values()) >= 0.55
     assert warehouse.model("readmission_selected").transform(risk.prepare(fct)).count() == fct.count()
+
+
+def test_model_selection_with_all_patients_in_one_fold(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(model_selection, "TREES", 2)
+    fct = fact_from_folder(spark, small).where("patient_id % 5 = 3")
+    rows = model_selection.select_model(fct, Warehouse(spark, root=f"{scratch}/one-fold")).collect()
+    assert [(r.candidate, r.fold, r.auc, r.selected) for r in sorted(rows, reverse=True)] == [("linear", 3, None, True), ("boosted_trees", 3, None, False)]
