@@ -25,10 +25,9 @@ from pyspark.sql import types as T
 from wardline.llm.words import blocks, mix, text_bytes
 from wardline.sources.tables import read_table
 
-GRAM_BITS = 20  # n-grams are known by this many bits of their hash
 LEAST_SHARE = 1 / 20_000
 TABLE_BITS, HASHES = 18, 3
-_LANGUAGES_AT_ONCE = 16
+_COUNTS_AT_ONCE = 1 << 21
 _EDGE = "  "
 _PREPARED, _HAS_LETTER = "prepared text", "has letter"
 
@@ -39,39 +38,51 @@ def _prepared(text: str) -> Column:
 
 
 def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the four-byte runs of all texts, whether each lies in one text, and row offsets."""
+    """The four-byte runs of all texts, whether each lies in one text, and row offsets."""
     data, rows = text_bytes(column)
-    codes = np.append(data, np.zeros(4, np.uint8)).astype(np.uint32)
-    codes = codes[:-4] | codes[1:-3] << np.uint32(8) | codes[2:-2] << np.uint32(16) | codes[3:-1] << np.uint32(24)
-    hashes = (codes ^ codes >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
-    hashes = (hashes ^ hashes >> np.uint32(12)) * np.uint32(0x297A2D39)
+    grams = np.append(data, np.zeros(4, np.uint8)).astype(np.uint32)
+    grams = grams[:-4] | grams[1:-3] << np.uint32(8) | grams[2:-2] << np.uint32(16) | grams[3:-1] << np.uint32(24)
     whole = np.ones(len(data), dtype=bool)
     for back in (1, 2, 3):
         whole[np.maximum(rows[1:] - back, rows[:-1])[rows[1:] > rows[:-1]]] = False
-    return hashes >> np.uint32(32 - GRAM_BITS), whole, rows
+    return grams, whole, rows
+
+
+def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key with the sum of its counts."""
+    joined = np.concatenate(keys)
+    order = np.argsort(joined)
+    ordered = joined[order]
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    return ordered[starts], np.add.reduceat(np.concatenate(counts)[order], starts)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    """Counts of each language's n-grams; those held at once are bounded, so one may come out in several rows."""
+    numbers: dict[str, int] = {}
+    keys, counts = [], []  # a key is a language's number, then the n-gram
 
-    def counted() -> Iterator[pa.RecordBatch]:
-        for lang, found in counts.items():
-            full = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(full), pa.string()), pa.array(full, pa.int32()), pa.array(found[full])], names=["lang", "gram", "n"])
-        counts.clear()
+    def counted() -> pa.RecordBatch:
+        langs = pa.array(list(numbers), pa.string()).take(pa.array(keys[0] >> np.uint64(32)))
+        return pa.RecordBatch.from_arrays([langs, pa.array(keys[0] & np.uint64(0xFFFFFFFF)).cast(pa.int64()), pa.array(counts[0])], names=["lang", "gram", "n"])
 
     for batch in batches:
         for rows in blocks(batch, "text"):
             grams, whole, start = _grams(rows.column("text"))
             langs = rows.column("lang").dictionary_encode()
-            owner = np.repeat(langs.indices.to_numpy(), np.diff(start))
-            for number, lang in enumerate(langs.dictionary.to_pylist()):
-                if lang not in counts:
-                    if len(counts) == _LANGUAGES_AT_ONCE:
-                        yield from counted()
-                    counts[lang] = np.zeros(1 << GRAM_BITS, dtype=np.int64)
-                counts[lang] += np.bincount(grams[whole & (owner == number)], minlength=1 << GRAM_BITS)
-    yield from counted()
+            number = np.array([numbers.setdefault(x, len(numbers)) for x in langs.dictionary.to_pylist()], dtype=np.uint64)
+            owner = np.repeat(number[langs.indices.to_numpy()], np.diff(start))
+            found, n = np.unique((owner << np.uint64(32) | grams)[whole], return_counts=True)
+            keys.append(found)
+            counts.append(n.astype(np.int64))
+            if sum(map(len, keys)) > _COUNTS_AT_ONCE:
+                keys, counts = ([x] for x in _add_up(keys, counts))
+                if len(keys[0]) > _COUNTS_AT_ONCE // 2:
+                    yield counted()
+                    keys, counts = [], []
+    if sum(map(len, keys)):
+        keys, counts = ([x] for x in _add_up(keys, counts))
+        yield counted()
 
 
 class LanguageFilters(NamedTuple):
@@ -83,7 +94,7 @@ class LanguageFilters(NamedTuple):
 
 
 def _rows_of(grams: np.ndarray) -> list[np.ndarray]:
-    """Rows of the bit table for each n-gram, one for each hash function."""
+    """Rows of the bit table for each n-gram, one for each hash function, cut from its 64-bit hash."""
     mixed = mix(grams.astype(np.uint64) + np.uint64(1))
     return [(mixed >> np.uint64(k * TABLE_BITS)) & np.uint64((1 << TABLE_BITS) - 1) for k in range(HASHES)]
 
@@ -91,7 +102,7 @@ def _rows_of(grams: np.ndarray) -> list[np.ndarray]:
 def learn_languages(labelled: DataFrame) -> LanguageFilters:
     """Build the filters from all rows of ``labelled`` (text, lang) that have both."""
     rows = labelled.filter("text is not null and lang is not null").select(_prepared("text").alias("text"), "lang")
-    counts = rows.mapInArrow(_count_grams, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = rows.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     kept = counts.join(totals, "lang").filter(F.col("n") >= F.col("total") * LEAST_SHARE).select("lang", "gram").toArrow()
     languages = sorted(set(kept.column("lang").to_pylist()))
@@ -109,13 +120,9 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
 
 def _identify(filters: LanguageFilters, kept: list[str]):
     languages = pa.array([*filters.languages, "und"])
-    # All n-grams have one of 2**GRAM_BITS hashes: look each up once, not at every place.
-    masks = None
+    slices = np.ascontiguousarray(filters.table.T)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nonlocal masks
-        if masks is None:
-            masks = np.bitwise_and.reduce([filters.table[at] for at in _rows_of(np.arange(1 << GRAM_BITS))])
         for batch in batches:
             for rows in blocks(batch, _PREPARED):
                 grams, whole, start = _grams(rows.column(_PREPARED))
@@ -125,8 +132,11 @@ def _identify(filters: LanguageFilters, kept: list[str]):
                 if len(full):
                     begin = start[:-1][full]
                     count[full] = np.add.reduceat(whole, begin, dtype=np.int64)
-                    for word in range(masks.shape[1]):
-                        found = np.where(whole, masks[:, word][grams], np.uint64(0))
+                    first, *others = _rows_of(grams)
+                    for word, table in enumerate(slices):
+                        found = np.where(whole, table[first], np.uint64(0))
+                        for at in others:
+                            found &= table[at]
                         for k in range(64 * word, min(64 * (word + 1), len(filters.languages))):
                             hits[k, full] = np.add.reduceat((found >> np.uint64(k % 64) & np.uint64(1)).astype(np.uint8), begin, dtype=np.int64)
                 wrong = filters.false_rate[:, None]
