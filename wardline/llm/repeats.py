@@ -93,9 +93,11 @@ def _edge_names(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, int]
     return edges + side, around[edges], side
 
 
-def _bucket_bounds(names: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket starts in a sorted array of names."""
-    return np.searchsorted(((names >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
+def _cut_buckets(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a sorted array of names falls into, and where each starts, then the array's end."""
+    bucket = ((names >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(names)])
+    return bucket[starts].astype(np.int64), np.r_[starts, len(names)]
 
 
 def _part(key: tuple) -> int:
@@ -110,12 +112,11 @@ def _name_edges(window: int, buckets: int):
     def run(key: tuple, docs: pa.Table) -> pa.Table:
         _, names, _ = _edge_names(split_words(docs.column("text"), EXACT), window)
         names = np.unique(names)
-        bounds = _bucket_bounds(names, buckets)
-        full = np.flatnonzero(np.diff(bounds))
+        full, bounds = _cut_buckets(names, buckets)
         return pa.table({
             "bucket": pa.array(full, pa.int32()),
             "part": pa.array(np.full(len(full), _part(key)), pa.int64()),
-            "names": pa.array([names[bounds[b]: bounds[b + 1]].tobytes() for b in full], pa.binary()),
+            "names": pa.array([names[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
         })
     return run
 
@@ -143,9 +144,9 @@ def _name_passages(window: int, buckets: int):
         edges, names, side = _edge_names(words, window)
         distinct, which, count = np.unique(names, return_inverse=True, return_counts=True)
         shared = count > 1
-        bounds = _bucket_bounds(distinct, buckets)
-        for bucket, bits in zip(answers.column("bucket").to_pylist(), _blobs(answers, "shared", np.uint8), strict=True):
-            low, high = bounds[bucket], bounds[bucket + 1]
+        full, bounds = _cut_buckets(distinct, buckets)
+        answered = np.searchsorted(full, answers.column("bucket").to_numpy())
+        for low, high, bits in zip(bounds[answered], bounds[answered + 1], _blobs(answers, "shared", np.uint8), strict=True):
             shared[low:high] |= np.unpackbits(bits, count=high - low).astype(bool)
         edges = edges[shared[which]]
         total = len(words.hash)
@@ -161,9 +162,8 @@ def _name_passages(window: int, buckets: int):
         ids = docs.column("doc_id").combine_chunks().fill_null(_NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
         places = places.astype(np.int32)
         owner = ids[np.searchsorted(words.first, places[first], side="right") - 1]
-        bounds = _bucket_bounds(distinct, buckets)
-        full = np.flatnonzero(np.diff(bounds))
-        cut = lambda x: pa.array([x[bounds[b]: bounds[b + 1]].tobytes() for b in full], pa.binary())
+        full, bounds = _cut_buckets(distinct, buckets)
+        cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
         return pa.table({
             "bucket": pa.array(full, pa.int32()),
             "part": pa.array(np.full(len(full), _part(key)), pa.int64()),
