@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from tests.oracle import assert_same, duck
@@ -27,6 +28,19 @@ def test_late_discharge_corrects_an_alert(spark, tmp_path):
     assert deliver(LATE) == deliver([]) == [(2, 6, "C", 15), (3, 2, "B", 0), (6, 1, "A", 5)]
 
 
+def test_only_quarters_around_new_stays_are_read(spark, tmp_path):
+    folder = str(tmp_path / "stay_register.parquet")
+    places = StreamPlaces(spark, "quarters_test", folder, warehouse_root=str(tmp_path / "warehouse"))
+    old = [(100 + k, 7, "A", date(2010 + k, 3, 1), date(2010 + k, 3, 4)) for k in range(8)]
+    spark.createDataFrame(old + FIRST, "encounter_id long, patient_nbr long, site_code string, admitted_on date, discharged_on date").write.parquet(folder)
+    ra.stream_readmission_alerts(spark, table_stream(spark, str(tmp_path), "stay_register"), places)
+    quarters = ra.quarters_around(spark.createDataFrame([(date(2020, 2, 1), None), (date(2020, 2, 1), date(2020, 2, 3))], "admitted_on date, discharged_on date"))
+    assert quarters == [date(2020, 1, 1)]
+    stored = ra.stored_stays(spark, places.warehouse.path(ra.STAYS_TABLE), quarters)
+    assert sorted(r.encounter_id for r in stored.collect()) == [1, 2, 3, 4, 5]
+    assert re.search(r"PartitionFilters: \[[^\]]*admitted_quarter", stored._jdf.queryExecution().toString())
+
+
 def test_alerts_match_reference_sql(spark, small, odd):
     assert_same(ra.stream_readmission_alerts_job(spark, small), duck(small), ra.STREAM_READMISSION_ALERTS_SQL)
     assert_same(ra.stream_readmission_alerts_job(spark, odd), duck(odd), ra.STREAM_READMISSION_ALERTS_SQL)

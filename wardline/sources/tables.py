@@ -95,9 +95,9 @@ class Warehouse:
         version = self._newest(name)
         return PipelineModel.load(version) if version else None
 
-    def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+    def write_batch(self, df: DataFrame, name: str, batch_id: int, partition_by: list[str] | None = None) -> None:
         """Store one micro-batch in its own folder of a table that grows; a replay writes the same folder."""
-        df.write.mode("overwrite").parquet(join_path(self.path(name), f"batch={batch_id}"))
+        df.write.mode("overwrite").parquet(join_path(self.path(name), f"batch={batch_id}"), partitionBy=partition_by)
 
     def batches(self, name: str) -> list[int]:
         """Ids of the micro-batches stored by ``write_batch``."""

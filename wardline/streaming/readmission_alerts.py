@@ -5,10 +5,16 @@ admission, never take one away, so an alert once raised stands and at most gets
 nearer discharge.  Each micro-batch therefore appends the alerts that it raises or
 corrects to a folder of its own, and readers take the nearest discharge of each stay.
 A replayed micro-batch writes the same folder again.
+
+Registered stays are stored by their quarters of admission and discharge.  A stay can only
+matter to others within thirty days, so a micro-batch reads the quarters around what
+arrived, however many years are stored.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +23,8 @@ from wardline.session import join_path
 from wardline.streaming.extract_streams import StreamPlaces, run, table_stream
 
 STAYS_TABLE, ALERTS_TABLE = "registered_stays", "readmission_alerts"
+_STAY = "encounter_id long, patient_nbr long, site_code string, admitted_on date, discharged_on date"
+_QUARTERS = {"admitted_quarter": "admitted_on", "discharged_quarter": "discharged_on"}
 
 
 def nearest_discharges(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
@@ -46,14 +54,29 @@ def nearest_discharges(stays: DataFrame, within_days: int = READMISSION_DAYS) ->
     return found.where(F.date_diff("admitted_on", "index.discharged_on") <= within_days).select(*stays.columns, "index")
 
 
+def quarters_around(stays: DataFrame, days: int = READMISSION_DAYS) -> list[date]:
+    """First days of all quarters within ``days`` of an admission or discharge of ``stays``."""
+    day = stays.select(F.explode(F.array(*_QUARTERS.values())).alias("day")).where("day is not null").distinct()
+    quarters = F.sequence(F.trunc(F.date_sub("day", days), "quarter"), F.date_add("day", days), F.expr("interval 3 months"))
+    return sorted(r.quarter for r in day.select(F.explode(quarters).alias("quarter")).distinct().collect())
+
+
+def stored_stays(spark: SparkSession, path: str, quarters: list[date]) -> DataFrame:
+    """Stored stays with an admission or discharge in one of ``quarters``; others are not read."""
+    stays = spark.read.schema(f"{_STAY}, batch long, admitted_quarter date, discharged_quarter date").parquet(path)
+    return stays.where(F.col("admitted_quarter").isin(quarters) | F.col("discharged_quarter").isin(quarters)).drop("batch", *_QUARTERS)
+
+
 def stream_readmission_alerts(spark: SparkSession, stream: DataFrame, places: StreamPlaces) -> DataFrame:
     """Raise or correct alerts for every arriving stay; return the alerts so far, one for each stay."""
     stays_path, alerts_path = (places.warehouse.path(name) for name in (STAYS_TABLE, ALERTS_TABLE))
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        places.warehouse.write_batch(batch.select("encounter_id", "patient_nbr", "site_code", "admitted_on", "discharged_on"), STAYS_TABLE, batch_id)
-        new = spark.read.parquet(join_path(stays_path, f"batch={batch_id}"))
-        seen = spark.read.parquet(stays_path).drop("batch")
+        stays = batch.select("encounter_id", "patient_nbr", "site_code", "admitted_on", "discharged_on")
+        by_quarter = stays.withColumns({name: F.trunc(day, "quarter") for name, day in _QUARTERS.items()})
+        places.warehouse.write_batch(by_quarter.hint("rebalance", *_QUARTERS), STAYS_TABLE, batch_id, partition_by=list(_QUARTERS))
+        new = spark.read.schema(_STAY).parquet(join_path(stays_path, f"batch={batch_id}")).select(stays.columns)
+        seen = stored_stays(spark, stays_path, quarters_around(new))
         affected = seen.join(new.select("patient_nbr").distinct(), "patient_nbr", "left_semi").select(new.columns)
         # An alert is new if its stay or the discharge before it has just arrived.
         alerts = nearest_discharges(affected)
