@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from wardline.plans import quality_checks as qc
@@ -21,6 +22,15 @@ def test_matches_reference_sql(spark, odd, name, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
 
 
+def test_reports_share_marts_until_the_extract_changes(spark, small, tmp_path):
+    path, rows = str(tmp_path / "encounter_extract.parquet"), extract(spark, small)
+    rows.limit(50).write.parquet(path)
+    first, again = (qc.built_relations(spark, str(tmp_path))["fct_encounter"] for _ in range(2))
+    assert first.inputFiles() == again.inputFiles()
+    rows.limit(1).withColumn("encounter_id", F.lit(-1).cast("long")).write.mode("append").parquet(path)
+    assert qc.built_relations(spark, str(tmp_path))["fct_encounter"].count() == first.count() + 1
+
+
 def test_sixty_one_checks():
     assert len(qc.ALL_CHECKS) == 61
 
@@ -29,7 +39,6 @@ def test_planted_faults_are_reported(spark, small):
     raw = extract(spark, small)
     # Plant one duplicated id, one NULL patient and one unaccepted outcome.
     first = raw.limit(1)
-    from pyspark.sql import functions as F
     dirty = (raw.unionByName(first)
              .unionByName(first.withColumn("encounter_id", F.lit(-1).cast("long"))
                           .withColumn("patient_nbr", F.lit(None).cast("long"))

@@ -35,8 +35,8 @@ from wardline.plans.staging import (
 from wardline.functions.clinical import is_malformed_icd9
 from wardline.sources.tables import Warehouse, publish_view
 
-MODEL_ORDER = ("stg_encounters", "stg_diagnoses", "stg_medications", "int_age_numeric", "int_icd9_grouped",
-               "fct_encounter", "dim_patient", "dim_diagnosis_category")
+MARTS = ("fct_encounter", "dim_patient", "dim_diagnosis_category")
+MODEL_ORDER = ("stg_encounters", "stg_diagnoses", "stg_medications", "int_age_numeric", "int_icd9_grouped", *MARTS)
 
 
 def refuse_malformed_codes(diagnoses: DataFrame) -> None:
@@ -57,7 +57,7 @@ def build_all_models(raw: DataFrame, warehouse: Warehouse) -> dict[str, DataFram
     fct = warehouse.replace(fct_encounter(stg), "fct_encounter")
     patients = warehouse.replace(dim_patient(fct), "dim_patient")
     categories = warehouse.replace(dim_diagnosis_category(fct), "dim_diagnosis_category")
-    for name in ("fct_encounter", "dim_patient", "dim_diagnosis_category"):
+    for name in MARTS:
         warehouse.register(name)
     return {"stg_encounters": stg, "stg_diagnoses": diagnoses, "stg_medications": medications,
             "int_age_numeric": ages, "int_icd9_grouped": grouped, "fct_encounter": fct,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardline.functions.clinical import AGE_GROUPS, CATEGORY_NAMES, PATIENT_SEGMENTS
 from wardline.operators.quality import ACCEPTED, NOT_NULL, UNIQUE, Check, check_list, offending_values, summarize
 from wardline.plans import sqltext as _q
-from wardline.plans.build import build_all_models
+from wardline.plans.build import MARTS, build_all_models
 from wardline.plans.intermediate import INT_ICD9_GROUPED_SQL, int_icd9_grouped
 from wardline.plans.marts import (
     DIM_DIAGNOSIS_CATEGORY_SQL,
@@ -24,7 +24,7 @@ from wardline.plans.marts import (
     dim_patient,
     fct_encounter,
 )
-from wardline.sources.tables import Warehouse
+from wardline.sources.tables import Warehouse, files_version
 from wardline.plans.staging import (
     STG_DIAGNOSES_SQL,
     STG_ENCOUNTERS_SQL,
@@ -117,11 +117,19 @@ def run_tests(spark: SparkSession, rels: dict[str, DataFrame], checks) -> DataFr
     return summarize(check_list(spark, list(checks)), check_failures(rels, checks))
 
 
-def built_relations(spark: SparkSession, raw: DataFrame, warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
-    """Relations with the marts taken from a fresh build: the fact is stored once and the
-    dimensions read back from storage, so checks on the marts never recompute them."""
-    models = build_all_models(raw, warehouse or Warehouse(spark))
-    return {"raw": raw_encounters(raw), **models}
+def built_relations(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every checked relation of the extract in ``folder``, with the marts read from storage.
+
+    Marts are stored under the version of the extract's files, and built only if that
+    version has none yet.  So several reports on one extract share a build, and a
+    changed extract never meets older marts.
+    """
+    raw = extract(spark, folder)
+    store = Warehouse(spark, database=f"marts_{files_version(raw)}")
+    if not all(store.exists(name) for name in MARTS):
+        build_all_models(raw, store)
+    marts = {name: store.table(name) for name in MARTS}
+    return relations(raw, marts["fct_encounter"]) | marts
 
 
 def data_tests_raw_and_staging_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,17 +137,17 @@ def data_tests_raw_and_staging_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def data_tests_marts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return run_tests(spark, built_relations(spark, extract(spark, folder)), MART_CHECKS)
+    return run_tests(spark, built_relations(spark, folder), MART_CHECKS)
 
 
 def data_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """All 61 checks in one report."""
-    return run_tests(spark, built_relations(spark, extract(spark, folder)), ALL_CHECKS)
+    return run_tests(spark, built_relations(spark, folder), ALL_CHECKS)
 
 
 def data_test_failures_job(spark: SparkSession, folder: str) -> DataFrame:
     """Offending values behind every failing check (not-null: one NULL-valued row with the count)."""
-    rels = built_relations(spark, extract(spark, folder))
+    rels = built_relations(spark, folder)
     return check_failures(rels, ALL_CHECKS).where(F.col("n") > 0)
 
 
