@@ -34,3 +34,12 @@ def test_a_late_delivery_rewrites_few_parts(spark, small, tmp_path, monkeypatch)
     with pytest.raises(Exception, match="no_such_column"):
         merge_into_current(warehouse, late)
     assert rows_of_spark(current_table(warehouse)) == want
+
+
+def test_a_crowded_part_is_written_by_several_tasks(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", 500)
+    warehouse = Warehouse(spark, root=str(tmp_path), database="raw")
+    rows = delivered_rows(extract(spark, small), deliveries_table(spark, small))
+    merged = merge_into_current(warehouse, rows)
+    assert warehouse.table("encounter_current/parts").count() == 1
+    assert merged.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1000
