@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from wardline.plans.medication_effect import TRAITS, medication_change_effect_job, nearest_matches
+from wardline.plans.marts import fact_from_folder
+from wardline.plans.medication_effect import TRAITS, medication_change_effect, medication_change_effect_job, nearest_matches
+from wardline.plans.risk import held_for_fit
 from wardline.sources.tables import Warehouse, source_key
 
 
@@ -37,3 +40,13 @@ def test_matched_stays_have_alike_traits(spark, medium):
     changed = found[found.medication_changed_flag == 1]
     assert changed.matched_encounter_id.notna().mean() > 0.95
     assert all(abs(r.difference) <= 0.03 for r in stored if r.trait in TRAITS)
+
+
+def test_scores_are_stored_before_they_are_matched(spark, small, tmp_path):
+    warehouse = Warehouse(spark, root=str(tmp_path))
+    stays = fact_from_folder(spark, small).dropDuplicates(["encounter_id"])
+    with held_for_fit(stays, 1000) as fct:
+        assert fct.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500  # however few files there are
+        found = {r.encounter_id: r.propensity_score for r in medication_change_effect(fct, warehouse).collect()}
+    assert found == {r.encounter_id: r.propensity_score for r in warehouse.table("medication_propensity").collect()}
+    assert len(found) == stays.count()
