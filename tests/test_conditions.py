@@ -29,3 +29,14 @@ def test_equals_a_count_of_all_subsets(spark, small, percent):
     assert {r["items"]: (r["size"], r.stays, r.readmissions_30d) for r in found} == want
     assert all(abs(r.lift - (r.readmissions_30d / r.stays) / (back / total)) < 1e-9 for r in found)
     assert conditions.conditions_preceding_readmission(stays.where("readmitted_30d_flag = 0")).count() == 0
+
+
+def test_sets_are_searched_among_readmitted_stays_only(spark, monkeypatch):
+    searched = []
+    search = conditions.frequent_sets
+    monkeypatch.setattr(conditions, "frequent_sets", lambda stays, least: searched.append(stays.count()) or search(stays, least))
+    rows = [(k % 4 == 0, ["250", "insulin"] if k % 3 else ["250", None, "x+y"]) for k in range(40)]
+    stays = spark.createDataFrame(rows, "back boolean, items array<string>").selectExpr("int(back) as readmitted_30d_flag", "filter(items, x -> x is not null) as items")
+    found = conditions.conditions_preceding_readmission(stays.repartition(7), 50).collect()
+    assert searched == [10]
+    assert {(r["items"], r["size"], r.stays, r.readmissions_30d) for r in found} == {("250", 1, 40, 10), ("insulin", 1, 26, 6), ("250+insulin", 2, 26, 6)}
